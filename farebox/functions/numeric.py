@@ -33,6 +33,27 @@ def bin_right_closed(x: Column, edges: Sequence[float], labels: Sequence[str]) -
     return expr
 
 
+def quotient_half_even(num: Column, den: Column, dp: int) -> Column:
+    """num / den rounded half to even at ``dp`` decimals, exactly.
+
+    ``num`` and ``den`` must be whole numbers (counts, or values already
+    scaled to integers); ``den`` > 0. Integer arithmetic on DECIMAL(38, 0)
+    decides ties exactly, where double arithmetic may not."""
+    n = (num * F.lit(10**dp)).cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    q0 = F.floor(n / d).cast("decimal(38,0)")
+    r0 = n - q0 * d
+    q = F.when(r0 < 0, q0 - 1).when(r0 >= d, q0 + 1).otherwise(q0)
+    r = n - q * d
+    up = (r * 2 > d) | ((r * 2 == d) & (q % 2 != 0))
+    return F.when(up, q + 1).otherwise(q).cast("double") / F.lit(float(10**dp))
+
+
+def pct_half_even(part: Column, whole: Column, dp: int) -> Column:
+    """100 * part / whole for counts, rounded half to even; 0 when whole is 0."""
+    return F.when(whole > 0, quotient_half_even(part * F.lit(100), whole, dp)).otherwise(F.lit(0.0))
+
+
 def mean_half_even(x: Column, dp: int = 2, scale: int = 6) -> Column:
     """Aggregate: mean of the non-null ``x``, rounded half to even at ``dp``
     decimals, computed exactly.
@@ -43,13 +64,6 @@ def mean_half_even(x: Column, dp: int = 2, scale: int = 6) -> Column:
     (1.22). NULL when there are no values."""
     total = F.sum(x.cast(f"decimal(38,{scale})"))
     n = F.count(x)
-    # mean * 10^dp = num / den, both whole numbers.
-    num = (total * F.lit(10 ** (dp + scale))).cast("decimal(38,0)")
-    den = (n * F.lit(10**scale)).cast("decimal(38,0)")
-    q0 = F.floor(num / den).cast("decimal(38,0)")
-    r0 = num - q0 * den
-    q = F.when(r0 < 0, q0 - 1).when(r0 >= den, q0 + 1).otherwise(q0)
-    r = num - q * den
-    up = (r * 2 > den) | ((r * 2 == den) & (q % 2 != 0))
-    rounded = F.when(up, q + 1).otherwise(q)
-    return F.when(n > 0, rounded.cast("double") / F.lit(float(10**dp)))
+    scaled_total = (total * F.lit(10**scale)).cast("decimal(38,0)")
+    scaled_n = (n * F.lit(10**scale)).cast("decimal(38,0)")
+    return F.when(n > 0, quotient_half_even(scaled_total, scaled_n, dp))
