@@ -85,3 +85,15 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    Grouped pandas jobs (silhouette blocks, forecasting) then run on
+    executors that do not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["farebox"])

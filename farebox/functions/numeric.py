@@ -62,8 +62,15 @@ def mean_half_even(x: Column, dp: int = 2, scale: int = 6) -> Column:
     not depend on partitioning or summation order, and the rounding is done
     in integers: a mean that is exactly a tie (1.225) always rounds to even
     (1.22). NULL when there are no values."""
-    total = F.sum(x.cast(f"decimal(38,{scale})"))
-    n = F.count(x)
+    return mean_from_sum(F.sum(x.cast(f"decimal(38,{scale})")), F.count(x), dp, scale)
+
+
+def mean_from_sum(total: Column, n: Column, dp: int = 2, scale: int = 6) -> Column:
+    """The rounded mean of ``mean_half_even`` from a decimal sum with ``scale``
+    places and a count; NULL when the count is 0.
+
+    Aggregating many measures at once is cheaper as plain sums and counts
+    followed by this per-row step, which keeps the generated code small."""
     scaled_total = (total * F.lit(10**scale)).cast("decimal(38,0)")
     scaled_n = (n * F.lit(10**scale)).cast("decimal(38,0)")
     return F.when(n > 0, quotient_half_even(scaled_total, scaled_n, dp))

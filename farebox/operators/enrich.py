@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.config import broadcast_if_small
 from farebox.functions.calendar import add_calendar_features, iso_week_year, season
-from farebox.functions.numeric import mean_half_even
+from farebox.functions.numeric import mean_from_sum
 from farebox.schemas import (
     ENRICHED_COLUMNS,
     HIGHLY,
@@ -142,12 +142,40 @@ def measure_column_name(grain: str, measure: str) -> str:
     return f"avg_{grain}_{base}"
 
 
-def _period_means(enriched: DataFrame, period: F.Column, grain: str) -> DataFrame:
-    wide = enriched.groupBy(period.alias("period")).agg(
-        *[mean_half_even(F.col(m), 2).alias(m) for m in WEATHER_MEASURES]
+MEAN_SCALE = 6
+
+
+def measure_means_long(df: DataFrame, period: F.Column, measures=WEATHER_MEASURES, dp: int = 2) -> DataFrame:
+    """``period``, ``measure``, ``mean_value``: each measure's mean per period,
+    rounded half to even at ``dp`` decimals (exact, see ``mean_half_even``).
+
+    One grouped pass sums and counts every measure (partial aggregation runs
+    map-side, so only one row per period and partition is shuffled); the
+    small result is unpivoted and each mean is rounded once per row."""
+    measures = list(measures)
+    sums = df.groupBy(period.alias("period")).agg(
+        *[F.sum(F.col(m).cast(f"decimal(38,{MEAN_SCALE})")).alias(f"_s{i}") for i, m in enumerate(measures)],
+        *[F.count(F.col(m)).alias(f"_n{i}") for i, m in enumerate(measures)],
+    )
+    stack = ", ".join(f"'{m}', _s{i}, _n{i}" for i, m in enumerate(measures))
+    long = sums.selectExpr("period", f"stack({len(measures)}, {stack}) as (measure, _s, _n)")
+    return long.select(
+        "period", "measure", mean_from_sum(F.col("_s"), F.col("_n"), dp, MEAN_SCALE).alias("mean_value")
+    )
+
+
+def measure_means_wide(df: DataFrame, period: F.Column, period_name: str, prefix: str) -> DataFrame:
+    """``measure_means_long`` pivoted to one row per period and one
+    ``<prefix><measure>`` column per measure (at most 53 rows)."""
+    long = measure_means_long(df, period)
+    wide = long.groupBy("period").pivot("measure", WEATHER_MEASURES).agg(F.first("mean_value"))
+    return wide.select(
+        F.col("period").alias(period_name), *[F.col(m).alias(f"{prefix}{m}") for m in WEATHER_MEASURES]
     )
-    stack = ", ".join(f"'{m}', `{m}`" for m in WEATHER_MEASURES)
-    long = wide.selectExpr("period", f"stack({len(WEATHER_MEASURES)}, {stack}) as (measure, mean_value)")
+
+
+def _period_means(enriched: DataFrame, period: F.Column, grain: str) -> DataFrame:
+    long = measure_means_long(enriched, period)
     names = F.create_map(*[x for m in WEATHER_MEASURES for x in (F.lit(m), F.lit(measure_column_name(grain, m)))])
     return long.select(
         F.lit(grain).alias("grain"),
@@ -168,9 +196,7 @@ def seasonal_weather_means(enriched: DataFrame) -> DataFrame:
 
 def weekly_means_wide(enriched: DataFrame) -> DataFrame:
     """``week_of_year`` plus each measure's rounded weekly mean (at most 53 rows)."""
-    return enriched.groupBy(F.weekofyear("date").alias("week_of_year")).agg(
-        *[mean_half_even(F.col(m), 2).alias(f"_wk_{m}") for m in WEATHER_MEASURES]
-    )
+    return measure_means_wide(enriched, F.weekofyear("date"), "week_of_year", "_wk_")
 
 
 def impute_weather_weekly(enriched: DataFrame, weekly_wide: DataFrame | None = None) -> DataFrame:
@@ -230,9 +256,7 @@ def build_trip_facts(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         "route", "date", "daily_popularity"
     )
     weekly = weekly_means_wide(enriched)
-    monthly = enriched.groupBy(F.month("date").alias("month_of_year")).agg(
-        *[mean_half_even(F.col(m), 2).alias(f"_mo_{m}") for m in WEATHER_MEASURES]
-    )
+    monthly = measure_means_wide(enriched, F.month("date"), "month_of_year", "_mo_")
     tiers = route_usage_tiers(route_usage(enriched))
 
     # One row per route and day: bounded by routes x service days, not by taps.
