@@ -144,6 +144,23 @@ def daily_route_ridership(cleaned: DataFrame) -> DataFrame:
     )
 
 
+# Relative standard deviation of the HyperLogLog++ rider estimate: 2 % keeps
+# 4,096 registers (about 3 KB) per route-day in the aggregation buffer.
+RIDERS_RSD = 0.02
+
+
+def approx_route_day_riders(cleaned: DataFrame, rsd: float = RIDERS_RSD) -> DataFrame:
+    """Per route and service date: exact cleaned taps and a HyperLogLog++
+    estimate of distinct riders.
+
+    The sketches merge map-side, so the shuffle carries one sketch per
+    route-day and partition instead of (route-day, rider) pairs. Sketch
+    merging is order-free, so the estimate does not depend on partitioning."""
+    return cleaned.groupBy("route", "start_date").agg(
+        F.count(F.lit(1)).alias("taps"), F.approx_count_distinct("user_id", rsd).alias("riders_approx")
+    )
+
+
 def late_tap_lag(raw: DataFrame) -> DataFrame:
     """Per service date: valid taps (one per object_id), how many reached the
     log more than 1 or 7 days after the tap, and the largest lag in seconds.

@@ -125,6 +125,30 @@ def popularity_quartiles(route_days: DataFrame, qs=QUARTILES) -> DataFrame:
     )
 
 
+# Rank error of the quartile sketch is at most n / QUARTILE_SKETCH_ACCURACY.
+QUARTILE_SKETCH_ACCURACY = 10_000
+
+
+def approx_popularity_quartiles(
+    enriched: DataFrame, route_days: DataFrame, qs=QUARTILES, accuracy: int = QUARTILE_SKETCH_ACCURACY
+) -> DataFrame:
+    """Quartiles of the route-day session counts over tap rows from a
+    Greenwald-Khanna sketch: each answer is one of the values, with rank
+    error at most n / ``accuracy``.
+
+    Every enriched row takes its route-day's count from the route-day table
+    (broadcast only when its size is checked), and the sketches are merged
+    map-side, so the tap rows are never shuffled."""
+    daily = broadcast_if_small(route_days.select("route", "date", "total_sessions_daily"))
+    rows = enriched.select("route", "date").join(daily, ["route", "date"], "inner")
+    pct = F.percentile_approx(
+        F.col("total_sessions_daily").cast("double"), F.array(*[F.lit(q) for q in qs]), accuracy
+    )
+    return rows.agg(pct.alias("_q")).select(
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
+    )
+
+
 def label_daily_popularity(route_days: DataFrame, q25: float, q50: float, q75: float) -> DataFrame:
     n = F.col("total_sessions_daily")
     label = (

@@ -91,6 +91,17 @@ def popularity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.popularity_quartiles(stages(spark, data_dir).route_days)
 
 
+def approx_popularity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily-popularity thresholds from a mergeable quantile sketch."""
+    st = stages(spark, data_dir)
+    return enrich.approx_popularity_quartiles(st.enriched, st.route_days)
+
+
+def approx_route_day_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact taps and estimated distinct riders per route and day."""
+    return cleaning.approx_route_day_riders(stages(spark, data_dir).cleaned)
+
+
 def route_day_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route-day labelled against the daily-popularity quartiles."""
     st = stages(spark, data_dir)
