@@ -12,12 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Service dates: ISO text, or US month/day/year text. Year 0000 is not a date.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
+TAP_DATE_SHAPE = r"^(\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})$"
 
 # Tap clock text: 24-hour H:mm:ss, or 12-hour h:mm:ss followed by " AM"/" PM".
-CLOCK_24H = r"^(\d{1,2}):([0-5]\d):([0-5]\d)$"
-CLOCK_12H = r"^(\d{1,2}):([0-5]\d):([0-5]\d) (AM|PM)$"
+TAP_CLOCK_SHAPE = r"^\d{1,2}:[0-5]\d:[0-5]\d( AM| PM)?$"
 
 # Timetable cells: trimmed H:mm or H:mm:ss, hour 0-23, no AM/PM marker.
 CELL_CLOCK = r"^(\d{1,2}):([0-5]\d)(?::([0-5]\d))?$"
@@ -31,36 +29,32 @@ def _group_int(text: Column, pattern: str, idx: int) -> Column:
 
 
 def parse_tap_date(text: Column) -> Column:
-    """``yyyy-MM-dd`` or ``MM/dd/yyyy`` text -> DATE; NULL unless a real date."""
-    iso = F.when(text.rlike(ISO_DATE), text)
-    us = F.when(
-        text.rlike(US_DATE),
-        F.concat_ws(
-            "-",
-            F.regexp_extract(text, US_DATE, 3),
-            F.regexp_extract(text, US_DATE, 1),
-            F.regexp_extract(text, US_DATE, 2),
-        ),
-    )
-    iso_text = F.coalesce(iso, us)
-    parsed = F.try_to_date(iso_text, "yyyy-MM-dd")
-    return F.when(~iso_text.startswith("0000"), parsed)
+    """``yyyy-MM-dd`` or ``MM/dd/yyyy`` text -> DATE; NULL unless a real date.
+
+    One regex checks the shape; the strict date parser then rejects days
+    that do not exist (2021-02-30)."""
+    us = F.substring(text, 3, 1) == "/"
+    year = F.when(us, F.substring(text, 7, 4)).otherwise(F.substring(text, 1, 4))
+    parsed = F.when(us, F.try_to_date(text, "MM/dd/yyyy")).otherwise(F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(TAP_DATE_SHAPE) & (year != "0000"), parsed)
 
 
 def parse_tap_time(text: Column) -> Column:
     """Exact tap clock text -> seconds since midnight; NULL when not valid.
 
     ``H:mm:ss`` takes hours 0-23; ``h:mm:ss AM|PM`` takes hours 1-12, with
-    12 AM as hour 0 and 12 PM as hour 12."""
-    h24 = _group_int(text, CLOCK_24H, 1)
-    sec24 = h24 * 3600 + _group_int(text, CLOCK_24H, 2) * 60 + _group_int(text, CLOCK_24H, 3)
-    h12 = _group_int(text, CLOCK_12H, 1)
-    pm = F.regexp_extract(text, CLOCK_12H, 4) == "PM"
-    hour12 = (h12 % 12) + F.when(pm, 12).otherwise(0)
-    sec12 = hour12 * 3600 + _group_int(text, CLOCK_12H, 2) * 60 + _group_int(text, CLOCK_12H, 3)
+    12 AM as hour 0 and 12 PM as hour 12. One regex checks the shape; the
+    fields are then cut at the separators."""
+    parts = F.split(F.translate(text, " ", ":"), ":")
+    h = F.element_at(parts, 1).try_cast("int")
+    m = F.element_at(parts, 2).try_cast("int")
+    sec = F.element_at(parts, 3).try_cast("int")
+    marker = F.element_at(parts, 4)
+    rest = m * 60 + sec
     return (
-        F.when(text.rlike(CLOCK_24H) & (h24 <= 23), sec24)
-        .when(text.rlike(CLOCK_12H) & (h12 >= 1) & (h12 <= 12), sec12)
+        F.when(text.rlike(TAP_CLOCK_SHAPE), F.when(F.size(parts) == 3, F.when(h <= 23, h * 3600 + rest)).otherwise(
+            F.when((h >= 1) & (h <= 12), ((h % 12) + F.when(marker == "PM", 12).otherwise(0)) * 3600 + rest)
+        ))
         .cast("int")
     )
 

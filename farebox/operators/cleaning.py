@@ -94,7 +94,6 @@ def debounce_taps(
     taps: DataFrame,
     gap_sec: int = REPEAT_TAP_GAP_SEC,
     keys: Sequence[str] = ("user_id", "route", "start_date"),
-    bucket_sec: int = 60,
 ) -> DataFrame:
     """Drops a tap when the next tap of the same rider, route and day comes
     less than ``gap_sec`` later; a gap of exactly ``gap_sec`` keeps both.
@@ -103,27 +102,23 @@ def debounce_taps(
     (same ``object_id``) sort next to each other, so the earlier copy sees a
     zero gap and is dropped: the rule removes re-sent rows as well.
 
-    The "next tap" is found in two levels so that no single task has to hold
-    a whole rider-route-day (a shared kiosk account can have a very large
-    one): taps are windowed within ``bucket_sec`` slices of the day, and the
-    last tap of a slice looks up the first tap of the next non-empty slice
-    from a small per-slice table."""
+    The day is cut into slices ``gap_sec`` wide, so a tap's next tap within
+    the gap lies in its own slice or the following one. Each tap is sent to
+    its slice and, as a ghost row, to the previous slice; one window per
+    slice then finds every real tap's successor. This takes a single shuffle,
+    and no task holds more than one slice of one rider-route-day, however
+    large the whole day is (a shared kiosk account, say)."""
     keys = list(keys)
-    sliced = taps.withColumn("_slice", F.floor(F.col("start_sec") / bucket_sec).cast("int"))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("start_sec", "object_id")
-    sliced = sliced.withColumn("_next_in_slice", F.lead("start_sec").over(in_slice))
-
-    slice_first = sliced.groupBy(*keys, "_slice").agg(F.min("start_sec").alias("_first"))
-    next_slice = Window.partitionBy(*keys).orderBy("_slice")
-    slice_next = slice_first.select(
-        *keys, "_slice", F.lead("_first").over(next_slice).alias("_next_slice_first")
+    slice_ = F.floor(F.col("start_sec") / gap_sec).cast("int")
+    both = taps.withColumn("_ghost", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "_slice", slice_ - F.col("_ghost").cast("int")
     )
-
-    nxt = F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first"))
+    w = Window.partitionBy(*keys, "_slice").orderBy("start_sec", "object_id")
+    nxt = F.lead("start_sec").over(w)
     return (
-        sliced.join(slice_next, keys + ["_slice"], "inner")
-        .filter(nxt.isNull() | ((nxt - F.col("start_sec")) >= gap_sec))
-        .drop("_slice", "_next_in_slice", "_next_slice_first")
+        both.withColumn("_next", nxt)
+        .filter(~F.col("_ghost") & (F.col("_next").isNull() | ((F.col("_next") - F.col("start_sec")) >= gap_sec)))
+        .drop("_ghost", "_slice", "_next")
     )
 
 

@@ -67,7 +67,7 @@ class Stages:
         self._persisted.clear()
 
     # Raw inputs -----------------------------------------------------------
-    @property
+    @cached_property
     def raw_taps(self) -> DataFrame:
         return read_tap_log(self.spark, self.data_dir)
 
