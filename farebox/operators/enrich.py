@@ -68,8 +68,8 @@ def route_period_ridership(enriched: DataFrame) -> DataFrame:
     monthly = _period_totals(base, ["month_of_year"], "_monthly")
     # Weekly and monthly tables have at most routes x 53 and routes x 12 rows.
     return (
-        daily.join(F.broadcast(weekly), ["route", "week_of_year"])
-        .join(F.broadcast(monthly), ["route", "month_of_year"])
+        daily.join(broadcast_if_small(weekly), ["route", "week_of_year"])
+        .join(broadcast_if_small(monthly), ["route", "month_of_year"])
         .select(
             "route",
             "date",
@@ -258,7 +258,7 @@ def route_usage_tiers(
 
 def attach_route_tier(enriched: DataFrame, tiers: DataFrame) -> DataFrame:
     """Left join of each route's tier; routes under the floor get NULL."""
-    t = F.broadcast(tiers.select("route", "overall_popularity"))
+    t = broadcast_if_small(tiers.select("route", "overall_popularity"))
     return enriched.join(t, "route", "left")
 
 
@@ -289,7 +289,7 @@ def build_trip_facts(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         enriched.join(route_day, ["route", "date"], "inner")
         .join(F.broadcast(weekly), "week_of_year", "left")
         .join(F.broadcast(monthly), "month_of_year", "left")
-        .join(F.broadcast(tiers.select("route", "overall_popularity")), "route", "left")
+        .join(broadcast_if_small(tiers.select("route", "overall_popularity")), "route", "left")
     )
     facts = add_calendar_features(facts.drop("week_of_year", "month_of_year").withColumn("_d", F.col("date")), "_d")
     means = {}

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.config import broadcast_if_small
 from farebox.functions.calendar import MONTH_ABBREVIATIONS
 from farebox.functions.clock import hour_of_day
 from farebox.functions.numeric import bin_right_closed, pct_half_even
@@ -120,8 +121,8 @@ def with_period_totals(rows: DataFrame, ridership: DataFrame) -> DataFrame:
     monthly = ridership.select("route", "month_of_year", "total_sessions_monthly").distinct()
     return (
         rows.withColumns({"week_of_year": F.weekofyear("date"), "month_of_year": F.month("date")})
-        .join(F.broadcast(weekly), ["route", "week_of_year"], "left")
-        .join(F.broadcast(monthly), ["route", "month_of_year"], "left")
+        .join(broadcast_if_small(weekly), ["route", "week_of_year"], "left")
+        .join(broadcast_if_small(monthly), ["route", "month_of_year"], "left")
     )
 
 

@@ -17,9 +17,8 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farebox.config import shared_root, write_and_reload
+from farebox.config import broadcast_if_small, shared_root, write_and_reload
 from farebox.operators import boarding, cleaning, enrich, timetable
 from farebox.sources.taps import read_tap_log
 from farebox.sources.timetable import read_timetable_cells
@@ -142,4 +141,4 @@ class Stages:
     def facts_with_ridership(self) -> DataFrame:
         """Fact rows carrying their route-day, route-week and route-month counts."""
         r = self.ridership
-        return self.facts.join(F.broadcast(r), ["route", "date"], "inner")
+        return self.facts.join(broadcast_if_small(r), ["route", "date"], "inner")
