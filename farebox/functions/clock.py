@@ -43,20 +43,20 @@ def parse_tap_time(text: Column) -> Column:
     """Exact tap clock text -> seconds since midnight; NULL when not valid.
 
     ``H:mm:ss`` takes hours 0-23; ``h:mm:ss AM|PM`` takes hours 1-12, with
-    12 AM as hour 0 and 12 PM as hour 12. One regex checks the shape; the
-    fields are then cut at the separators."""
-    parts = F.split(F.translate(text, " ", ":"), ":")
-    h = F.element_at(parts, 1).try_cast("int")
-    m = F.element_at(parts, 2).try_cast("int")
-    sec = F.element_at(parts, 3).try_cast("int")
-    marker = F.element_at(parts, 4)
-    rest = m * 60 + sec
-    return (
-        F.when(text.rlike(TAP_CLOCK_SHAPE), F.when(F.size(parts) == 3, F.when(h <= 23, h * 3600 + rest)).otherwise(
-            F.when((h >= 1) & (h <= 12), ((h % 12) + F.when(marker == "PM", 12).otherwise(0)) * 3600 + rest)
-        ))
-        .cast("int")
-    )
+    12 AM as hour 0 and 12 PM as hour 12. One regex checks the shape; with
+    the separators and marker removed the text is the number HHMMSS, whose
+    digits give the fields."""
+    n = F.translate(text, ": APM", "").try_cast("int")
+    h = F.floor(n / 10000)
+    rest = (F.floor(n / 100) % 100) * 60 + n % 100
+    twelve_hour = text.contains(" ")
+    pm = F.when(text.endswith("PM"), 12).otherwise(0)
+    return F.when(
+        text.rlike(TAP_CLOCK_SHAPE),
+        F.when(~twelve_hour, F.when(h <= 23, h * 3600 + rest)).otherwise(
+            F.when((h >= 1) & (h <= 12), (h % 12 + pm) * 3600 + rest)
+        ),
+    ).cast("int")
 
 
 def parse_clock_lenient(text: Column) -> Column:
