@@ -1,4 +1,4 @@
-"""Rounding and binning with the study's numeric conventions."""
+"""Rounding and binning conventions shared by the reports."""
 
 from __future__ import annotations
 

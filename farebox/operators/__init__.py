@@ -1 +1 @@
-"""DataFrame -> DataFrame steps of the ridership study."""
+"""DataFrame -> DataFrame steps of the ridership jobs."""

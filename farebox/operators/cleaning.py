@@ -21,7 +21,7 @@ from farebox.schemas import CLEAN_TAP_COLUMNS
 
 REQUIRED_FIELDS = ["session_id", "user_id", "route", "start_date", "start_time"]
 
-# Service hours of the study, both ends inclusive: 06:00:00 to 23:00:00.
+# Service hours, both ends inclusive: 06:00:00 to 23:00:00.
 SERVICE_START_SEC = 6 * 3600
 SERVICE_END_SEC = 23 * 3600
 

@@ -1 +1 @@
-"""Jobs of the ridership study, each a function of ``(spark, data_dir)``."""
+"""Ridership jobs, each a function of ``(spark, data_dir)``."""

@@ -1,7 +1,7 @@
 """Route report jobs over the fact rows (whole-row distinct enriched taps).
 
-Each job takes ``(spark, data_dir)`` plus optional parameters with the
-study's defaults: the "11S" route pattern, October, weeks 41 and 45.
+Each job takes ``(spark, data_dir)`` plus optional parameters; the defaults
+are the "11S" route pattern, October, and weeks 41 and 45.
 """
 
 from __future__ import annotations
