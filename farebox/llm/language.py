@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.config import broadcast_if_small
+from farebox.llm.sampling import draw
 from farebox.llm.words import SPACE, Words, slices
 
 #: Documents of each language that the model is fitted on, at most, and their characters.
@@ -129,12 +129,8 @@ def train(docs: DataFrame, most: int = TRAINING_DOCS) -> LanguageModel:
 
     The caller chooses which documents may be learned from. Null texts and languages
     teach nothing."""
-    from pyspark.sql import Window
-
     usable = docs.where(F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS))
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= most)
-    rows = usable.select("doc_id", "text").join(broadcast_if_small(drawn.drop("n"), 100 * most), "doc_id").toPandas()
+    rows = draw(usable.select("doc_id", "text", "lang"), "doc_id", most, by="lang").toPandas()
     rows = rows.sort_values(["doc_id", "text"])
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.config import write_and_reload
+from farebox.llm.sampling import draw
 
 #: Vectors that the trees are grown on, at most. Leaves grow with the table divided by this.
 SAMPLE = 20_000
@@ -144,7 +145,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     asked = _comparable(queries).where(F.size("vector") == length)
     groups = asked.groupBy("vector").agg(F.min("vec_id").alias("asked"))
 
-    drawn = distinct.orderBy(F.xxhash64("vector"), F.col("ids")[0]).limit(SAMPLE).select("vector").toPandas()
+    drawn = draw(distinct.select("vector", F.col("ids")[0].alias("first_id")), "first_id", SAMPLE).toPandas()
     forest = grow(np.array(drawn["vector"].tolist()).reshape(-1, length))
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -13,8 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from farebox.llm.sampling import draw
 from farebox.llm.words import SPACE, Words, mix, slices
 
 #: Texts on which the order of the rules is chosen.
@@ -142,8 +142,8 @@ def repeated_words(w: Words) -> np.ndarray:
 
 def sampled_order(docs: DataFrame) -> list[str]:
     """The order of the rules for the texts of ``docs``, from a sample drawn by a hash of their id."""
-    sample = docs.where("text is not null and length(text) < 100000").orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
-    return order_rules(pa.array([r.text for r in sample.select("text").collect()], pa.string()))
+    sample = draw(docs.select("doc_id", "text"), "doc_id", SAMPLE).where("length(text) < 100000")
+    return order_rules(pa.array([r.text for r in sample.collect()], pa.string()))
 
 
 def verdicts(texts: pa.Array, order: list[str]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:

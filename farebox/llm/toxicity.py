@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.config import broadcast_if_small
+from farebox.llm.sampling import draw
 from farebox.llm.words import SPACE, Words, slices
 
 #: Labelled documents of each class that the model is fitted on, at most.
@@ -122,8 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Toxi
     ``labels`` has doc_id and toxic (0, 1 or null: not used). Which documents may be
     learned from is for the caller to choose through ``labels``."""
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null")
-    drawn = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in (0, 1)]
-    drawn = broadcast_if_small(drawn[0].union(drawn[1]), 2 * most)
+    drawn = broadcast_if_small(draw(labels, "doc_id", most, by="toxic"), 2 * most)
     rows = (
         docs.select("doc_id", "text")
         .where(F.length("text") <= TRAINING_CHARS)
