@@ -76,33 +76,39 @@ class PieceLattice:
         """Up to ``n`` segmentations of a word, best first: score and ids."""
         edges = self.edges(word)
         best, order, found = self.forward(edges), count(), []
-        heap = [(-best[-1], next(order), len(word), 0.0, ())]
+        # Among equal paths the one nearest the start of the word, so that ties end soon.
+        heap = [(-best[-1], len(word), next(order), 0.0, None)]
         while heap and len(found) < n:
-            _, _, at, behind, ids = heapq.heappop(heap)
+            _, at, _, behind, path = heapq.heappop(heap)
             if not at:
-                found.append((behind, ids))
+                ids = []
+                while path:
+                    ids += path[0]
+                    path = path[1]
+                found.append((behind, tuple(ids)))
                 continue
             for start, score, piece in edges[at]:
-                heapq.heappush(heap, (-(best[start] + score + behind), next(order), start, score + behind, piece + ids))
+                heapq.heappush(heap, (-(best[start] + score + behind), start, next(order), score + behind, (piece, path)))
         return found
 
     def best(self, word: str) -> tuple[bytes, float, float]:
         """The best segmentation's ids and score, and what the second best scores less."""
         edges = self.edges(word)
         best, end = self.forward(edges), len(word)
-        ids, at, loss, behind = (), end, float("inf"), [float("-inf")] * end + [0.0]
+        path, at, loss, behind = [], end, float("inf"), [float("-inf")] * end + [0.0]
         on_path = set()
         while at:
             start, score, piece = max(edges[at], key=lambda e: best[e[0]] + e[1])
             on_path.add((start, at))
-            ids, at = piece + ids, start
+            path.append(piece)
+            at = start
         for at in range(end, 0, -1):
             after = behind[at]
             for start, score, _ in edges[at]:
                 behind[start] = max(behind[start], after + score)
                 if (start, at) not in on_path:
                     loss = min(loss, best[end] - (best[start] + score + after))
-        return np.array(ids, "<u4").tobytes(), best[end], loss
+        return np.array([i for piece in path[::-1] for i in piece], "<u4").tobytes(), best[end], loss
 
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """Up to ``n`` segmentations of a text, best first: score and ids (little-endian, 32 bits)."""

@@ -12,11 +12,12 @@ _ENCODERS: dict[str, "ChunkEncoder"] = {}
 
 
 class ChunkEncoder:
-    """Encodes with a tokenizer file whose tokens never hold or span white space.
+    """Encodes with a tokenizer file that ignores case and whose tokens never span white space.
 
     Such a tokenizer encodes a text as the chain of its chunks between blanks and
     line breaks, so a chunk met before needs no second encoding. The tokenizer
-    itself encodes each new chunk."""
+    itself encodes each new chunk; letters and a mark after them are encoded apart, as
+    such a tokenizer parts them too."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -27,14 +28,19 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text, then the id ``end``; a null text has only ``end``."""
-        chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        # Lower-casing bytes changes A-Z only, which the tokenizer does as well.
+        chunks = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        new = list(set().union(*chunks) - self.known.keys())
+        unmet = set().union(*chunks) - self.known.keys()
+        marked = [c for c in unmet if c[-1] in ",." and c[:-1].isalpha()]
+        new = list((unmet.difference(marked) | {c[:-1] for c in marked} | {",", "."}) - self.known.keys())
         for lo in range(0, len(new), 1000):
             some = new[lo : lo + 1000]
             for chunk, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        for chunk in marked:
+            self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1]]
         tail = np.array([end], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, c)) + tail, "<u4") for c in chunks]
 

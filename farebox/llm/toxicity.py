@@ -22,7 +22,7 @@ from farebox.llm.sampling import draw
 from farebox.llm.words import SPACE, Words, slices
 
 #: Labelled documents of each class that the model is fitted on, at most.
-TRAINING_DOCS = 3000
+TRAINING_DOCS = 1500
 #: Longer texts are left out of the fit, which runs in one process; all are scored.
 TRAINING_CHARS = 50_000
 _GAPS = SPACE.copy()

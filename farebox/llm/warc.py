@@ -22,7 +22,7 @@ from farebox.config import broadcast_if_small
 #: Payloads from this size on are stored once; later copies refer to the first.
 REVISIT_BYTES = 100
 BROADCAST_PAGES = 500_000
-_NEXT = re.compile(rb"(?:^|(?<=\n))WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD = (
     "file string, offset long, length long, problem string, record_type string, record_id string, target_uri string, "
