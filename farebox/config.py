@@ -74,7 +74,8 @@ def write_and_reload(df: DataFrame, spark: SparkSession, name: str, partition_by
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # With its own schema and order: partition values would else be guessed ("007" as 7) and come last.
+    return spark.read.schema(df.schema).parquet(path).select(*(F.col(f"`{c}`") for c in df.columns))
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -12,16 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Service dates: ISO text, or US month/day/year text. Year 0000 is not a date.
-TAP_DATE_SHAPE = r"^(\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})$"
+TAP_DATE_SHAPE = r"^(\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})\z"
 
 # Tap clock text: 24-hour H:mm:ss, or 12-hour h:mm:ss followed by " AM"/" PM".
-TAP_CLOCK_SHAPE = r"^\d{1,2}:[0-5]\d:[0-5]\d( AM| PM)?$"
+TAP_CLOCK_SHAPE = r"^\d{1,2}:[0-5]\d:[0-5]\d( AM| PM)?\z"
 
 # Timetable cells: trimmed H:mm or H:mm:ss, hour 0-23, no AM/PM marker.
-CELL_CLOCK = r"^(\d{1,2}):([0-5]\d)(?::([0-5]\d))?$"
+CELL_CLOCK = r"^(\d{1,2}):([0-5]\d)(?::([0-5]\d))?\z"
 
 # Sunrise in the weather export: HH:mm.
-SUNRISE_CLOCK = r"^(\d{1,2}):([0-5]\d)$"
+SUNRISE_CLOCK = r"^(\d{1,2}):([0-5]\d)\z"
 
 
 def _group_int(text: Column, pattern: str, idx: int) -> Column:

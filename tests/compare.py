@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 
+import duckdb
 import pandas as pd
 
+TABLES = ["tap_log", "timetable_cells", "weather_daily"]
+
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
@@ -47,3 +50,10 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, float_tol: float = 1e-6) -
                 assert abs(x - y) <= float_tol * max(1.0, abs(y)), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -5,14 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from farebox.config import build_session, shared_root
 
-TABLES = ["tap_log", "timetable_cells", "weather_daily"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -26,13 +22,6 @@ def spark():
     yield session
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return os.path.join(data_root(), "sf0.001")

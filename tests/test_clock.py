@@ -53,3 +53,20 @@ def test_parse_tap_date(spark):
     df = spark.createDataFrame([(k,) for k in DATES], "t STRING")
     got = {r["t"]: r["d"] for r in df.select("t", parse_tap_date(F.col("t")).alias("d")).collect()}
     assert got == DATES
+
+
+def test_a_final_line_break_is_no_clock_or_date(spark):
+    from pyspark.sql import functions as F
+
+    from farebox.functions.clock import parse_tap_date, parse_tap_time
+
+    row = spark.createDataFrame([("8:00:00 PM\n", "2021-03-01\n")], "t string, d string")
+    assert row.select(parse_tap_time(F.col("t")), parse_tap_date(F.col("d"))).first() == (None, None)
+
+
+def test_written_tables_keep_text_partitions_and_column_order(spark):
+    from farebox.config import write_and_reload
+
+    rows = spark.createDataFrame([("007", 1), ("12", 2)], "route string, n int")
+    back = write_and_reload(rows, spark, "partition_text", ["route"])
+    assert back.columns == ["route", "n"] and {r.route for r in back.collect()} == {"007", "12"}

@@ -18,8 +18,7 @@ from farebox.plans import forecast as FC
 from farebox.plans.stages import reset_stages
 from farebox.schemas import WEATHER_MEASURES
 
-from compare import assert_same_rows
-from conftest import duck_views
+from compare import assert_same_rows, duck_views
 
 SQL_CASES = [
     ("weather_feature_table", D.weather_feature_table, DS.WEATHER_FEATURE_TABLE_SQL),

@@ -8,8 +8,7 @@ from farebox.plans import reports as P
 from farebox.plans import reports_sql as S
 from farebox.plans.stages import reset_stages
 
-from compare import assert_same_rows
-from conftest import duck_views
+from compare import assert_same_rows, duck_views
 
 CASES = [
     ("route_filter_taps", P.route_filter_taps, S.ROUTE_FILTER_TAPS_SQL),

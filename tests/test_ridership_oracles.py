@@ -8,8 +8,7 @@ from farebox.plans import ridership as R
 from farebox.plans import ridership_sql as S
 from farebox.plans.stages import reset_stages
 
-from compare import assert_same_rows
-from conftest import duck_views
+from compare import assert_same_rows, duck_views
 
 CASES = [
     ("clean_taps", R.clean_taps, S.CLEANED_TAPS_SQL),
