@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Larger neighbours of each node go to the smallest node around it.
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        up = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        up = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         # Smaller neighbours of each node and the node itself go to the smallest.
         low = up.groupBy("u").agg(F.min("v").alias("m"))
         down = up.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
