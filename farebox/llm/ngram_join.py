@@ -148,10 +148,30 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     walk = sorted(range(len(sets)), key=lambda i: paths[i].astype(">u4").tobytes())
 
     label, links = np.arange(len(sets)), []
+
+    def link(i: int, near: np.ndarray) -> None:
+        for other in np.unique(label[near]):
+            if other != label[i]:
+                low, high = sorted((int(other), int(label[i])))
+                links.append((int(ids[high]), int(ids[low])))
+                label[label == high] = low
+
+    # Neighbours in the tree share the most; linking them first joins most of a large group.
+    total = 100 + percent
+    for i, j in zip(walk, walk[1:]):
+        if total * len(np.intersect1d(paths[i], paths[j], assume_unique=True)) >= percent * (sizes[i] + sizes[j]):
+            link(j, np.array([i]))
+    # Every pair of different groups is met from its smaller group, so the largest needs no walk.
+    group = label.copy()
+    members = np.bincount(group, minlength=len(sets))
+    walk.sort(key=lambda i: (members[group[i]], group[i]))
+    last = np.flatnonzero(group[walk] != group[walk[-1]])
+    walk = walk[: last[-1] + 1] if len(last) else []
+
     overlap = np.zeros((max(map(len, paths), default=0) + 1, len(sets)), np.int32)
     above, left_at, left_length = np.zeros(0, np.int64), None, 0
     for i in walk:
-        path, total = paths[i], 100 + percent
+        path = paths[i]
         n = min(len(above), len(path))
         differ = np.flatnonzero(above[:n] != path[:n])
         depth = int(differ[0]) if len(differ) else n
@@ -171,12 +191,7 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
             row[:] = overlap[d]
             row[holders[bounds[path[d]] : bounds[path[d] + 1]]] += 1
         else:
-            near = np.flatnonzero(total * overlap[len(path)].astype(np.int64) >= need)
-            for other in np.unique(label[near]):
-                if other != label[i]:
-                    low, high = sorted((int(other), int(label[i])))
-                    links.append((int(ids[high]), int(ids[low])))
-                    label[label == high] = low
+            link(i, np.flatnonzero(total * overlap[len(path)].astype(np.int64) >= need))
     return links
 
 
