@@ -28,8 +28,11 @@ from farebox.llm.words import slices
 
 #: Distinct words that a worker remembers; beyond that it starts afresh.
 REMEMBERED = 300_000
+#: Words of up to so many characters are searched together, so many at a time.
+SHORT, TOGETHER = 48, 16_384
 BLANK = "▁"
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+_BASE, _HEAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(44)
 _MODELS: dict[str, "PieceLattice"] = {}
 
 
@@ -51,6 +54,20 @@ class PieceLattice:
         #: What a character without a piece of its own scores; it becomes its bytes.
         self.unknown = min(score for _, score in self.pieces.values()) - 10.0
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        hashes = np.array([self._hash(piece) for piece in self.pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids = np.array([i for i, _ in self.pieces.values()], np.int32)[order]
+        self.scores = np.array([score for _, score in self.pieces.values()])[order]
+        self.hash_heads = np.zeros(1 << 20, bool)
+        self.hash_heads[hashes >> _HEAD] = True
+
+    @staticmethod
+    def _hash(piece: str) -> int:
+        total = 0
+        for character in piece:
+            total = (total * int(_BASE) + ord(character) + 1) % 2**64
+        return total
 
     def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For each position the pieces that end there: start, score, ids."""
@@ -110,14 +127,85 @@ class PieceLattice:
                     loss = min(loss, best[end] - (best[start] + score + after))
         return np.array([i for piece in path[::-1] for i in piece], "<u4").tobytes(), best[end], loss
 
-    def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
-        """Up to ``n`` segmentations of a text, best first: score and ids (little-endian, 32 bits)."""
-        words = _WORD.findall(self.normalize(text))
+    def learn(self, words: list[str]) -> None:
+        """Remember what ``best`` gives for each word; short words are searched side by side."""
+        short = sorted((w for w in words if len(w) <= SHORT), key=len, reverse=True)
+        for lo in range(0, len(short), TOGETHER):
+            self._learn_together(short[lo : lo + TOGETHER])
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self.best(word)
+
+    def _learn_together(self, words: list[str]) -> None:
+        """``best`` for words in order of falling length, as arrays over all of them.
+
+        Words with a character that has no piece are left out."""
+        sizes = np.array([len(w) for w in words])
+        longest, n = int(sizes[0]), len(words)
+        active = [int(np.searchsorted(-sizes, -at, "right")) for at in range(longest + 1)]
+        letters = np.zeros((n, longest), np.uint64)
+        letters[np.arange(longest) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        letters = np.ascontiguousarray(letters.T) + np.uint64(1)
+
+        # edges[end][length]: the words that have this piece there, its scores and ids.
+        edges: list[dict[int, tuple]] = [{} for _ in range(longest + 1)]
+        for start in range(longest):
+            total = np.zeros(active[start + 1], np.uint64)
+            for end in range(start + 1, min(longest, start + self.longest) + 1):
+                total = total[: active[end]] * _BASE + letters[end - 1, : active[end]]
+                rows = np.flatnonzero(self.hash_heads[total >> _HEAD])
+                at = np.minimum(np.searchsorted(self.hashes, total[rows]), len(self.hashes) - 1)
+                same = self.hashes[at] == total[rows]
+                if same.any():
+                    edges[end][end - start] = rows[same], self.scores[at[same]], self.ids[at[same]]
+
+        best = np.full((longest + 1, n), -np.inf)
+        best[0] = 0.0
+        length, piece = np.zeros((longest + 1, n), np.int32), np.zeros((longest + 1, n), np.int32)
+        for end in range(1, longest + 1):
+            for size in sorted(edges[end], reverse=True):
+                rows, scores, ids = edges[end][size]
+                total = best[end - size, rows] + scores
+                higher = total > best[end, rows]
+                rows = rows[higher]
+                best[end, rows], length[end, rows], piece[end, rows] = total[higher], size, ids[higher]
+        top = best[sizes, np.arange(n)]
+
+        # Backward: the pieces of the best path, and the best score through any other piece.
+        behind = np.full((longest + 1, n), -np.inf)
+        behind[sizes, np.arange(n)] = 0.0
+        on_path, second = np.isfinite(behind), np.full(n, -np.inf)
+        for end in range(longest, 0, -1):
+            rows = np.flatnonzero(on_path[end])
+            on_path[end - length[end, rows], rows] = True
+            for size, (rows, scores, _) in edges[end].items():
+                after = behind[end, rows]
+                behind[end - size, rows] = np.maximum(behind[end - size, rows], after + scores)
+                through = best[end - size, rows] + scores + after
+                through[on_path[end, rows] & (length[end, rows] == size)] = -np.inf
+                second[rows] = np.maximum(second[rows], through)
+
+        taken = on_path[1:].T
+        raw = piece[1:].T[taken].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(taken.sum(axis=1))).tolist()
+        for word, lo, hi, score, other in zip(words, [0, *ends], ends, top.tolist(), second.tolist()):
+            if score > -np.inf:
+                self.known[word] = raw[lo:hi], score, score - other
+
+    def segment_all(self, texts: list[str], n: int) -> list[list[tuple[float, bytes]]]:
+        """``segment`` for each text."""
+        words = [_WORD.findall(self.normalize(text)) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
+        self.learn(list(set().union(*words) - self.known.keys()))
+        return [self._combine(own, n) for own in words]
+
+    def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
+        """Up to ``n`` segmentations of a text, best first: score and ids (little-endian, 32 bits)."""
+        return self.segment_all([text], n)[0]
+
+    def _combine(self, words: list[str], n: int) -> list[tuple[float, bytes]]:
         known = self.known
-        for word in set(words) - known.keys():
-            known[word] = self.best(word)
         found = [known[w] for w in words]
         parts = [f[0] for f in found]
         losses = np.array([f[2] for f in found])
@@ -172,9 +260,9 @@ def best_segmentations(docs: DataFrame, model: str, n: int = 4, keep_ids: bool =
         pieces = lattice(model)
         for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                text = text or ""
-                for rank, (score, raw) in enumerate(pieces.segment(text, n), 1):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), texts, pieces.segment_all(texts, n)):
+                for rank, (score, raw) in enumerate(found, 1):
                     ids = np.frombuffer(raw, "<u4")
                     same = pieces.decode(ids) == text.replace(BLANK, " ")
                     rows.append((doc_id, rank, score, len(ids), zlib.crc32(raw), same, ids if keep_ids else None))
