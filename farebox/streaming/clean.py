@@ -20,8 +20,10 @@ commit output and progress together, so a restarted query neither loses nor
 repeats rows. Readers take the latest version of every key; the route-day
 table is an aggregation of that.
 
-State of a key is dropped once the watermark on ``logged_at`` passes the
-service day plus ``lateness_days`` + 1, when no tap of that day can arrive.
+Files may bring rows out of ``logged_at`` order: the watermark trails the newest
+row by ``lateness_days``. A tap that was logged more than ``lateness_days`` after
+its service day goes to the quarantine as ``too_late``. So once the watermark has
+passed that span, no tap of the day can come any more, and the key's state goes.
 """
 
 from __future__ import annotations
@@ -30,13 +32,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farebox.config import ship_code_with_tasks
-from farebox.operators.cleaning import REPEAT_TAP_GAP_SEC, drop_weekdays, service_hours, tap_rejects, valid_taps
+from farebox.operators.cleaning import REPEAT_TAP_GAP_SEC, drop_weekdays, service_hours, valid_taps, validate_taps
 from farebox.schemas import CLEAN_TAP_COLUMNS, TAP_LOG_SCHEMA
 
 KEY = ["user_id", "route", "start_date"]
@@ -55,6 +57,19 @@ def tap_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | N
     return reader.parquet(landing_dir)
 
 
+def days_until_logged(service_day: str) -> Column:
+    """Days from the service day to the day on which the tap was logged."""
+    return F.datediff(F.to_date("logged_at"), F.col(service_day))
+
+
+def stream_rejects(stream: DataFrame, lateness_days: int) -> DataFrame:
+    """Invalid rows, and valid ones logged too late, with the reason."""
+    # A tap of the last evening hour may be logged after midnight, hence the extra day.
+    late = F.when(days_until_logged("tap_date") > lateness_days + 1, "too_late")
+    rows = validate_taps(stream).withColumn("reason", F.coalesce("reason", late))
+    return rows.filter(F.col("reason").isNotNull()).select("object_id", "start_date", "start_time", "reason")
+
+
 def kept_taps(secs: np.ndarray, oids: np.ndarray, sessions: np.ndarray, gap: int = REPEAT_TAP_GAP_SEC):
     """One rider-route-day: the seconds' surviving taps and the kept mask.
 
@@ -87,7 +102,7 @@ def _make_state_fn(lateness_days: int, gap: int):
         version += 1
         state.update((secs.tolist(), oids.tolist(), sessions.tolist(), version))
         day_ms = int(pd.Timestamp(start_date).value // 1_000_000)
-        state.setTimeoutTimestamp(day_ms + (lateness_days + 1) * DAY_MS)
+        state.setTimeoutTimestamp(day_ms + (lateness_days + 2) * DAY_MS)
         n = int(keep.sum())
         yield pd.DataFrame(
             {
@@ -103,15 +118,16 @@ def _make_state_fn(lateness_days: int, gap: int):
     return update
 
 
-def kept_versions(stream: DataFrame, lateness_days: int = 60, watermark: str = "1 hour", gap: int = REPEAT_TAP_GAP_SEC) -> DataFrame:
+def kept_versions(stream: DataFrame, lateness_days: int = 60, gap: int = REPEAT_TAP_GAP_SEC) -> DataFrame:
     """Stream of kept sets: every change of a rider-route-day, versioned."""
     ship_code_with_tasks()
     # Event time must be a zoned timestamp; the log's local time is read as UTC,
     # the session zone the jobs run in, and timeouts use the same clock.
     taps = (
         drop_weekdays(service_hours(valid_taps(stream)))
+        .filter(days_until_logged("start_date") <= lateness_days + 1)
         .withColumn("_event_time", F.to_utc_timestamp(F.col("logged_at").cast("timestamp"), "UTC"))
-        .withWatermark("_event_time", watermark)
+        .withWatermark("_event_time", f"{lateness_days} days")
     )
     return taps.groupBy(*KEY).applyInPandasWithState(
         _make_state_fn(lateness_days, gap),
@@ -130,7 +146,7 @@ def start_cleaning(
     lateness_days: int = 60,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the two queries: quarantine of invalid rows and kept sets.
+    """Start the two queries: quarantine of invalid or too late rows and kept sets.
 
     Both write Parquet file sinks under ``out_dir`` with checkpoints under
     ``checkpoint_dir``; restarting with the same folders resumes from the
@@ -138,7 +154,7 @@ def start_cleaning(
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     versions = kept_versions(stream, lateness_days)
     rejects = (
-        tap_rejects(stream)
+        stream_rejects(stream, lateness_days)
         .writeStream.format("parquet")
         .option("path", f"{out_dir}/rejects")
         .option("checkpointLocation", f"{checkpoint_dir}/rejects")
@@ -163,8 +179,8 @@ def start_cleaning(
 
 def _latest(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{out_dir}/kept")
-    latest = Window.partitionBy(*KEY)
-    return rows.withColumn("_v", F.max("version").over(latest)).filter(F.col("version") == F.col("_v"))
+    latest = rows.groupBy(*KEY).agg(F.max("version").alias("version"))
+    return rows.join(latest, [*KEY, "version"], "left_semi")
 
 
 def maintained_clean_taps(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -183,5 +199,5 @@ def maintained_route_day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every invalid arriving row with its first failing check."""
+    """Every invalid or too late arriving row with its first failing check."""
     return spark.read.parquet(f"{out_dir}/rejects")

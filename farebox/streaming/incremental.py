@@ -74,11 +74,12 @@ def apply_batch(spark: SparkSession, table_dir: str, batch: DataFrame, lo, hi) -
     valid = drop_weekdays(service_hours(valid_taps(in_range)))
     valid.write.mode("errorifexists").partitionBy("start_date").parquet(taps_folder)
 
-    new_taps = spark.read.parquet(taps_folder)  # its own partitions: start_date only
+    # With the schema given, a batch without a single valid tap reads as an empty table.
+    new_taps = spark.read.schema(valid.schema).parquet(taps_folder)  # its own partitions: start_date only
     touched = new_taps.select("route", "start_date").distinct()
     days = [r["start_date"] for r in new_taps.select("start_date").distinct().collect()]
     folders = [r["taps_folder"] for r in done] + [taps_folder]
-    stored = spark.read.option("basePath", f"{table_dir}/taps").parquet(*folders).drop("batch")
+    stored = spark.read.schema(valid.schema).option("basePath", f"{table_dir}/taps").parquet(*folders).drop("batch")
     # Touched service days are bounded by the lateness window, so the list is short.
     day_taps = stored.filter(F.col("start_date").isin(days)).join(broadcast_if_small(touched), ["route", "start_date"], "left_semi")
     recomputed = daily_route_ridership(debounce_taps(day_taps))

@@ -109,6 +109,31 @@ def test_stream_matches_batch_and_resumes(spark):
     assert counts == {("R1", dt.date(2021, 3, 2)): (3, 2)}
 
 
+def test_stream_keeps_unordered_taps_and_quarantines_too_late_ones(spark):
+    base = work_dir(spark, "stream-order-test")
+    landing, out, ck = (f"{base}/{p}" for p in ("landing", "out", "ck"))
+    # Made up: the second file holds a tap logged weeks before those of the first, and one with a mistyped year.
+    newest = [_tap(1, 7, "R1", "2021-03-30", "08:00:00", dt.datetime(2021, 3, 30, 8, 1))]
+    older = [_tap(2, 7, "R1", "2021-03-02", "09:00:00", dt.datetime(2021, 3, 2, 9, 1))]
+    mistyped = [_tap(3, 8, "R1", "2020-03-31", "09:00:00", dt.datetime(2021, 3, 31, 9, 1))]
+    again = [_tap(4, 7, "R1", "2021-03-02", "09:01:00", dt.datetime(2021, 4, 9, 9, 1))]
+    for rows in (newest, older + mistyped, again):
+        _write(spark, rows, landing)
+        for q in clean.start_cleaning(spark, clean.tap_stream(spark, landing, files_per_trigger=1), out, ck):
+            q.awaitTermination()
+    assert sorted(map(tuple, clean.maintained_clean_taps(spark, out).collect())) == _batch_clean(spark, newest + older + again)
+    assert [(r["object_id"], r["reason"]) for r in clean.quarantine(spark, out).collect()] == [(3, "too_late")]
+
+
+def test_incremental_batch_without_valid_taps(spark):
+    table = work_dir(spark, "incremental-empty-test")
+    sunday = [_tap(1, 7, "R1", "2021-03-07", "08:00:00", dt.datetime(2021, 3, 7, 8, 1))]
+    assert incremental.apply_batch(spark, table, spark.createDataFrame(sunday, TAP_LOG_SCHEMA), dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 8))
+    monday = [_tap(2, 7, "R1", "2021-03-08", "08:00:00", dt.datetime(2021, 3, 8, 8, 1))]
+    assert incremental.apply_batch(spark, table, spark.createDataFrame(monday, TAP_LOG_SCHEMA), dt.datetime(2021, 3, 8), dt.datetime(2021, 3, 9))
+    assert list(map(tuple, incremental.current_table(spark, table).collect())) == [("R1", dt.date(2021, 3, 8), 1, 1)]
+
+
 def test_incremental_upsert_matches_batch_and_rerun_is_noop(spark):
     table = work_dir(spark, "incremental-test")
     batches = [

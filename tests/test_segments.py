@@ -100,3 +100,17 @@ def test_segmentation_jobs_on_tables(spark, sf_small):
 
 def teardown_module(module):
     reset_stages()
+
+
+def test_every_cluster_is_filled_while_profiles_suffice(spark):
+    rng = np.random.default_rng(5)
+    for distinct, k in ((9, 8), (8, 8), (3, 5)):
+        points = [[float(v), float(v * v % 7)] for v in range(distinct)]
+        x = np.array([points[i] for i in [*range(distinct), *rng.integers(0, 2, 40)]])
+        profile = _labelled(spark, x, np.zeros(len(x))).select("user_id", "features")
+        fit = segments.fit_kmeans(profile, k)
+        cluster = {r["user_id"]: r["cluster"] for r in segments.assign_segments(profile, fit).collect()}
+        lab = np.array([cluster[i] for i in range(len(x))])
+        assert len(fit.centers) == min(k, distinct) and np.bincount(lab).tolist() == fit.sizes
+        # The centres are the means of the riders, ties between centres included.
+        assert all(np.allclose(x[lab == c].mean(axis=0), center) for c, center in enumerate(fit.centers))
