@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,19 +107,23 @@ def similar_components(sets: DataFrame, blocks: DataFrame, percent: int) -> Data
         .select("block", F.least(part, "other").alias("tile_a"), F.greatest(part, "other").alias("tile_b"), "node", "grams")
     )
 
-    def join_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates("node").sort_values("grams", key=lambda g: g.str.len())
-        sizes = tile["grams"].str.len().to_numpy()
+    def join_tile(tile: pa.Table) -> pa.Table:
+        ids, first = np.unique(tile.column("node").to_numpy(), return_index=True)
+        grams = tile.column("grams").combine_chunks()
+        sets = [np.frombuffer(grams[i].as_buffer(), np.uint64) for i in first.tolist()]
+        sizes = np.array([len(s) for s in sets])
+        order = np.argsort(sizes, kind="stable")
+        ids, sets, sizes = ids[order], [sets[i] for i in order], sizes[order]
         # Sets further apart in size than the threshold allows never link.
-        cuts = [0, *(np.flatnonzero(percent * sizes[1:] > 100 * sizes[:-1]) + 1).tolist(), len(tile)]
+        cuts = [0, *(np.flatnonzero(percent * sizes[1:] > 100 * sizes[:-1]) + 1).tolist(), len(ids)]
         links = []
         for lo, hi in zip(cuts, cuts[1:]):
             if hi - lo > 1:
-                some = tile.iloc[lo:hi]
-                links += tree_links(some["node"].to_numpy(), [np.frombuffer(g, np.uint64) for g in some["grams"]], percent)
-        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+                links += tree_links(ids[lo:hi], sets[lo:hi], percent)
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return connected_components(tiles.groupBy("block", "tile_a", "tile_b").applyInPandas(join_tile, "a long, b long"))
+    return connected_components(tiles.groupBy("block", "tile_a", "tile_b").applyInArrow(join_tile, "a long, b long"))
 
 
 def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -130,6 +133,12 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     would close a circle are left out: they add nothing to the components."""
     order = np.argsort(ids, kind="stable")
     ids, sets = ids[order], [sets[i] for i in order]
+    total = 100 + percent
+    if len(sets) == 2:
+        # Two sets need no tree.
+        overlap = len(np.intersect1d(*sets, assume_unique=True))
+        near = total * overlap >= percent * (len(sets[0]) + len(sets[1]))
+        return [(int(ids[1]), int(ids[0]))] if near else []
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     grams, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # An n-gram of a single set can't add to an overlap; the others are ranked, commonest first.
@@ -157,7 +166,6 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
                 label[label == high] = low
 
     # Neighbours in the tree share the most; linking them first joins most of a large group.
-    total = 100 + percent
     for i, j in zip(walk, walk[1:]):
         if total * len(np.intersect1d(paths[i], paths[j], assume_unique=True)) >= percent * (sizes[i] + sizes[j]):
             link(j, np.array([i]))
