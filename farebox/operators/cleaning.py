@@ -184,3 +184,19 @@ def late_tap_lag(raw: DataFrame) -> DataFrame:
             F.max("lag_sec").alias("max_lag_sec"),
         )
     )
+
+
+def rider_retention(cleaned: DataFrame) -> DataFrame:
+    """Riders by the month of their first tap, and how many of them ride in each month
+    from then to the last month with any tap; months without any of them have 0."""
+    months = cleaned.select("user_id", F.trunc("start_date", "month").alias("month")).distinct()
+    first = months.groupBy("user_id").agg(F.min("month").alias("first_month"))
+    active = months.join(first, "user_id").groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("active_riders"))
+    cohorts = first.groupBy("first_month").agg(F.count(F.lit(1)).alias("cohort_riders"))
+    last = F.lit(cleaned.agg(F.max(F.trunc("start_date", "month"))).first()[0]).cast("date")
+    each = F.sequence("first_month", last, F.expr("interval 1 month"))
+    grid = cohorts.select("first_month", "cohort_riders", F.explode(each).alias("month"))
+    riders = F.coalesce("active_riders", F.lit(0))
+    return grid.join(active, ["first_month", "month"], "left").select(
+        "first_month", "month", "cohort_riders", riders.alias("active_riders"), (riders / F.col("cohort_riders")).alias("retention")
+    )

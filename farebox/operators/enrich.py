@@ -1,7 +1,9 @@
 """Enrichment of boarded taps into the trip fact table.
 
 Weather is a daily dimension (one row per day and export row), so it is
-broadcast after a size check; the taps are not shuffled to join it.
+broadcast after a size check; the taps are not shuffled to join it. Whatever
+depends on the date alone (filled gaps, seasonal means, calendar) is computed on
+the weather rows, and means over taps weigh each weather row by its taps.
 Ridership per route and day, ISO week and month is computed once from a
 pre-aggregated ``(route, date, user_id)`` table rather than by window
 functions over the taps: windows partitioned by route would put a whole
@@ -10,11 +12,11 @@ busy route in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.config import broadcast_if_small
-from farebox.functions.calendar import add_calendar_features, iso_week_year, season
+from farebox.functions.calendar import add_calendar_features, iso_week_year
 from farebox.functions.numeric import mean_from_sum
 from farebox.schemas import (
     ENRICHED_COLUMNS,
@@ -54,11 +56,11 @@ def _period_totals(base: DataFrame, period_cols: list[str], suffix: str) -> Data
     )
 
 
-def route_period_ridership(enriched: DataFrame) -> DataFrame:
-    """Per route and date: sessions and distinct riders for the day, for its
+def route_period_ridership(rider_days: DataFrame) -> DataFrame:
+    """From ``rider_day_counts``, per route and date: sessions and distinct riders for the day, for its
     ISO week number and for its month number, weeks and months pooled over
     years (a route's week 41 counts week 41 of every year)."""
-    base = rider_day_counts(enriched).withColumns(
+    base = rider_days.withColumns(
         {"week_of_year": F.weekofyear("date"), "month_of_year": F.month("date")}
     )
     daily = _period_totals(base, ["date"], "_daily").withColumns(
@@ -66,10 +68,9 @@ def route_period_ridership(enriched: DataFrame) -> DataFrame:
     )
     weekly = _period_totals(base, ["week_of_year"], "_weekly")
     monthly = _period_totals(base, ["month_of_year"], "_monthly")
-    # Weekly and monthly tables have at most routes x 53 and routes x 12 rows.
     return (
-        daily.join(broadcast_if_small(weekly), ["route", "week_of_year"])
-        .join(broadcast_if_small(monthly), ["route", "month_of_year"])
+        daily.join(weekly, ["route", "week_of_year"])
+        .join(monthly, ["route", "month_of_year"])
         .select(
             "route",
             "date",
@@ -85,10 +86,10 @@ def route_period_ridership(enriched: DataFrame) -> DataFrame:
     )
 
 
-def route_period_ridership_by_year(enriched: DataFrame) -> DataFrame:
-    """Long form with years kept apart: ISO week-year and week, or calendar
+def route_period_ridership_by_year(rider_days: DataFrame) -> DataFrame:
+    """From ``rider_day_counts``, in long form with years kept apart: ISO week-year and week, or calendar
     year and month, per route."""
-    base = rider_day_counts(enriched)
+    base = rider_days
     weekly = _period_totals(
         base.withColumns({"period_year": iso_week_year(F.col("date")), "period": F.weekofyear("date")}),
         ["period_year", "period"],
@@ -169,17 +170,22 @@ def measure_column_name(grain: str, measure: str) -> str:
 MEAN_SCALE = 6
 
 
+def weather_tap_counts(boarded: DataFrame, weather: DataFrame) -> DataFrame:
+    """Weather rows of the days with boarded taps, and ``taps``, their number."""
+    taps = boarded.groupBy(F.col("start_date").alias("date")).agg(F.count(F.lit(1)).alias("taps"))
+    return weather.join(taps, "date")
+
+
 def measure_means_long(df: DataFrame, period: F.Column, measures=WEATHER_MEASURES, dp: int = 2) -> DataFrame:
-    """``period``, ``measure``, ``mean_value``: each measure's mean per period,
-    rounded half to even at ``dp`` decimals (exact, see ``mean_half_even``).
+    """``period``, ``measure``, ``mean_value``: each measure's mean per period
+    over tap rows, rounded half to even at ``dp`` decimals (exact, see ``mean_half_even``).
 
-    One grouped pass sums and counts every measure (partial aggregation runs
-    map-side, so only one row per period and partition is shuffled); the
-    small result is unpivoted and each mean is rounded once per row."""
+    ``df`` comes from ``weather_tap_counts``: each weather row counts once per tap."""
     measures = list(measures)
+    taps = F.col("taps").cast("decimal(15,0)")
     sums = df.groupBy(period.alias("period")).agg(
-        *[F.sum(F.col(m).cast(f"decimal(38,{MEAN_SCALE})")).alias(f"_s{i}") for i, m in enumerate(measures)],
-        *[F.count(F.col(m)).alias(f"_n{i}") for i, m in enumerate(measures)],
+        *[F.sum(F.col(m).cast(f"decimal(22,{MEAN_SCALE})") * taps).alias(f"_s{i}") for i, m in enumerate(measures)],
+        *[F.sum(F.when(F.col(m).isNotNull(), F.col("taps"))).alias(f"_n{i}") for i, m in enumerate(measures)],
     )
     stack = ", ".join(f"'{m}', _s{i}, _n{i}" for i, m in enumerate(measures))
     long = sums.selectExpr("period", f"stack({len(measures)}, {stack}) as (measure, _s, _n)")
@@ -198,8 +204,8 @@ def measure_means_wide(df: DataFrame, period: F.Column, period_name: str, prefix
     )
 
 
-def _period_means(enriched: DataFrame, period: F.Column, grain: str) -> DataFrame:
-    long = measure_means_long(enriched, period)
+def _period_means(weather_taps: DataFrame, period: F.Column, grain: str) -> DataFrame:
+    long = measure_means_long(weather_taps, period)
     names = F.create_map(*[x for m in WEATHER_MEASURES for x in (F.lit(m), F.lit(measure_column_name(grain, m)))])
     return long.select(
         F.lit(grain).alias("grain"),
@@ -210,28 +216,32 @@ def _period_means(enriched: DataFrame, period: F.Column, grain: str) -> DataFram
     )
 
 
-def seasonal_weather_means(enriched: DataFrame) -> DataFrame:
+def seasonal_weather_means(weather_taps: DataFrame) -> DataFrame:
     """Long table of each measure's mean per ISO week and per month (years
     pooled) over tap rows, before imputation, rounded half-even to 2 dp."""
-    weekly = _period_means(enriched, F.weekofyear("date"), "weekly")
-    monthly = _period_means(enriched, F.month("date"), "monthly")
+    weekly = _period_means(weather_taps, F.weekofyear("date"), "weekly")
+    monthly = _period_means(weather_taps, F.month("date"), "monthly")
     return weekly.unionByName(monthly)
 
 
-def weekly_means_wide(enriched: DataFrame) -> DataFrame:
+def weekly_means_wide(weather_taps: DataFrame) -> DataFrame:
     """``week_of_year`` plus each measure's rounded weekly mean (at most 53 rows)."""
-    return measure_means_wide(enriched, F.weekofyear("date"), "week_of_year", "_wk_")
+    return measure_means_wide(weather_taps, F.weekofyear("date"), "week_of_year", "_wk_")
+
+
+def monthly_means_wide(weather_taps: DataFrame) -> DataFrame:
+    """``month_of_year`` plus each measure's rounded monthly mean (12 rows)."""
+    return measure_means_wide(weather_taps, F.month("date"), "month_of_year", "_mo_")
 
 
-def impute_weather_weekly(enriched: DataFrame, weekly_wide: DataFrame | None = None) -> DataFrame:
-    """Fills each missing measure with the rounded mean of its ISO week (years
-    pooled); an all-null week stays null. sunrise_hh is never filled."""
-    means = weekly_wide if weekly_wide is not None else weekly_means_wide(enriched)
-    joined = enriched.withColumn("_week", F.weekofyear("date")).join(
-        F.broadcast(means.withColumnRenamed("week_of_year", "_week")), "_week", "left"
+def impute_weather_weekly(weather: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Fills each missing measure of the weather rows with the rounded mean of its
+    ISO week (years pooled); an all-null week stays null. sunrise_hh is never filled."""
+    joined = weather.withColumn("_week", F.weekofyear("date")).join(
+        F.broadcast(weekly.withColumnRenamed("week_of_year", "_week")), "_week", "left"
     )
     filled = {m: F.coalesce(F.col(m), F.col(f"_wk_{m}")) for m in WEATHER_MEASURES}
-    return joined.withColumns(filled).select(*enriched.columns)
+    return joined.withColumns(filled).select(*weather.columns)
 
 
 def route_usage(enriched: DataFrame) -> DataFrame:
@@ -262,42 +272,37 @@ def attach_route_tier(enriched: DataFrame, tiers: DataFrame) -> DataFrame:
     return enriched.join(t, "route", "left")
 
 
-def fact_dedupe(enriched: DataFrame) -> DataFrame:
-    """Whole-row distinct enriched taps (NULLs compare equal)."""
-    return enriched.dropDuplicates()
+def fact_rows(boarded: DataFrame, weather: DataFrame) -> DataFrame:
+    """Whole-row distinct enriched taps (NULLs compare equal).
 
+    Cleaned taps are unique by rider, route and second, so only repeated weather
+    rows can repeat a tap: dropping those spares a shuffle of the taps."""
+    return join_weather(boarded, weather.distinct())
 
-def build_trip_facts(spark: SparkSession, enriched: DataFrame) -> DataFrame:
-    """The 58-column trip fact table.
 
-    Counts, quartiles and weather means are taken over all enriched rows
-    first; measures are then filled from their weekly means, the route tier
-    attached, and only then are duplicate rows dropped."""
-    ridership = route_period_ridership(enriched)
-    route_days = route_day_sessions(enriched)
-    q = popularity_quartiles(route_days).first()
-    labels = label_daily_popularity(route_days, q["q25"], q["q50"], q["q75"]).select(
-        "route", "date", "daily_popularity"
-    )
-    weekly = weekly_means_wide(enriched)
-    monthly = measure_means_wide(enriched, F.month("date"), "month_of_year", "_mo_")
-    tiers = route_usage_tiers(route_usage(enriched))
-
-    # One row per route and day: bounded by routes x service days, not by taps.
-    route_day = broadcast_if_small(ridership.join(labels, ["route", "date"], "inner"))
-    facts = (
-        enriched.join(route_day, ["route", "date"], "inner")
-        .join(F.broadcast(weekly), "week_of_year", "left")
-        .join(F.broadcast(monthly), "month_of_year", "left")
-        .join(broadcast_if_small(tiers.select("route", "overall_popularity")), "route", "left")
-    )
-    facts = add_calendar_features(facts.drop("week_of_year", "month_of_year").withColumn("_d", F.col("date")), "_d")
+def trip_fact_days(weather: DataFrame, weekly: DataFrame, monthly: DataFrame) -> DataFrame:
+    """What the trip facts say about a date: its distinct weather rows with filled
+    measures, the weekly and monthly means, and the calendar attributes."""
+    days = add_calendar_features(impute_weather_weekly(weather, weekly).distinct())
+    days = days.join(F.broadcast(weekly), "week_of_year", "left").join(F.broadcast(monthly), "month_of_year", "left")
     means = {}
     for m in WEATHER_MEASURES:
         means[measure_column_name("weekly", m)] = F.col(f"_wk_{m}")
         means[measure_column_name("monthly", m)] = F.col(f"_mo_{m}")
-    facts = facts.withColumns(means).withColumns(
-        {m: F.coalesce(F.col(m), F.col(f"_wk_{m}")) for m in WEATHER_MEASURES}
+    return days.withColumns(means)
+
+
+def build_trip_facts(boarded: DataFrame, days: DataFrame, route_days: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The 58-column trip fact table, without repeated rows (see ``fact_rows``).
+
+    ``days`` comes from ``trip_fact_days``; ``route_days`` has the period ridership
+    and popularity label of every route and date, ``tiers`` the tier of the routes
+    above the usage floor. All are joined to the taps without moving these."""
+    facts = (
+        boarded.select("session_id", "user_id", "route", "boarding_stop", "start_sec", F.col("start_date").alias("date"))
+        .join(broadcast_if_small(days), "date")
+        .join(broadcast_if_small(route_days.drop("week_of_year", "month_of_year")), ["route", "date"])
+        .join(broadcast_if_small(tiers.select("route", "overall_popularity")), "route", "left")
     )
     clock = F.format_string(
         "%02d:%02d:%02d",
@@ -305,7 +310,7 @@ def build_trip_facts(spark: SparkSession, enriched: DataFrame) -> DataFrame:
         F.floor(F.col("start_sec") % 3600 / 60),
         F.col("start_sec") % 60,
     )
-    facts = facts.withColumn("start_time", clock).withColumn("season", season(F.col("date")))
+    facts = facts.withColumn("start_time", clock)
     fact_cols = (
         ["date", "day", "month", "year", "week_of_year", "month_of_year", "month_year", "season"]
         + ["route", "boarding_stop", "start_time", "user_id", "session_id"]
@@ -324,4 +329,4 @@ def build_trip_facts(spark: SparkSession, enriched: DataFrame) -> DataFrame:
     )
     for m in WEATHER_MEASURES:
         fact_cols += [measure_column_name("weekly", m), measure_column_name("monthly", m)]
-    return facts.select(*fact_cols).dropDuplicates()
+    return facts.select(*fact_cols)

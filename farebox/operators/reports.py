@@ -39,11 +39,6 @@ def route_filter(facts: DataFrame, pattern: str = DEFAULT_ROUTE_PATTERN) -> Data
     return facts.filter(F.col("route").rlike(pattern))
 
 
-def month_filter(facts: DataFrame, months: Sequence[int] = DEFAULT_MONTHS) -> DataFrame:
-    """Rows whose date falls in the given month numbers, in any year."""
-    return facts.filter(F.month("date").isin(list(months)))
-
-
 def fact_row_view(df: DataFrame) -> DataFrame:
     return df.select(*FACT_ROW_COLUMNS)
 

@@ -26,7 +26,7 @@ def route_filter_taps(spark: SparkSession, data_dir: str, pattern: str = DEFAULT
 
 def month_filter_taps(spark: SparkSession, data_dir: str, months: Sequence[int] = DEFAULT_MONTHS) -> DataFrame:
     """Fact rows in the given months of any year."""
-    return reports.fact_row_view(reports.month_filter(stages(spark, data_dir).facts, months))
+    return reports.fact_row_view(stages(spark, data_dir).facts_in(months))
 
 
 def week_lookup(
@@ -97,7 +97,7 @@ def top_routes(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 def hourly_bus_load(spark: SparkSession, data_dir: str, months: Sequence[int] = DEFAULT_MONTHS) -> DataFrame:
     """Riders per bus for each service hour in the given months, all routes."""
-    rows = reports.month_filter(stages(spark, data_dir).facts, months)
+    rows = stages(spark, data_dir).facts_in(months)
     return reports.hourly_bus_load(spark, rows)
 
 
@@ -108,5 +108,5 @@ def mean_hourly_load(spark: SparkSession, data_dir: str, months: Sequence[int] =
 
 def route_hourly_bus_load(spark: SparkSession, data_dir: str, months: Sequence[int] = DEFAULT_MONTHS) -> DataFrame:
     """Riders per bus for each route and service hour in the given months."""
-    rows = reports.month_filter(stages(spark, data_dir).facts, months)
+    rows = stages(spark, data_dir).facts_in(months)
     return reports.hourly_bus_load(spark, rows, keys=["route"])

@@ -14,7 +14,7 @@ from farebox.config import write_and_reload
 from farebox.functions.calendar import add_calendar_features
 from farebox.operators import boarding, cleaning, enrich
 from farebox.plans.stages import stages
-from farebox.schemas import CLEAN_TAP_COLUMNS, HIGHLY, LESS, MODERATELY
+from farebox.schemas import CLEAN_TAP_COLUMNS, HIGHLY
 
 
 def clean_taps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def daily_route_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.daily_route_ridership(stages(spark, data_dir).cleaned)
 
 
+def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the riders who first rode in a month, how many ride in each later month."""
+    return cleaning.rider_retention(stages(spark, data_dir).cleaned)
+
+
 def late_tap_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service date, how many valid taps reached the log late, and how late."""
     return cleaning.late_tap_lag(stages(spark, data_dir).raw_taps)
@@ -83,7 +88,7 @@ def route_period_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_period_ridership_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and distinct riders per route and week or month, years apart."""
-    return enrich.route_period_ridership_by_year(stages(spark, data_dir).enriched)
+    return enrich.route_period_ridership_by_year(stages(spark, data_dir).rider_days)
 
 
 def popularity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def route_day_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's mean per ISO week and per month over tap rows, 2 dp."""
-    return enrich.seasonal_weather_means(stages(spark, data_dir).enriched)
+    return enrich.seasonal_weather_means(stages(spark, data_dir).weather_taps)
 
 
 def impute_weather_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,26 +140,10 @@ def attach_route_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _routes_in_tier(spark: SparkSession, data_dir: str, tier: str) -> DataFrame:
-    tiers = stages(spark, data_dir).tiers
-    return tiers.filter(F.col("overall_popularity") == tier)
-
-
 def routes_in_tier(spark: SparkSession, data_dir: str, tier: str = HIGHLY) -> DataFrame:
-    """Route metrics of one overall tier."""
-    return _routes_in_tier(spark, data_dir, tier)
-
-
-def write_routes_by_tier(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Writes one route-metrics output per tier; returns tier -> folder."""
-    from farebox.config import work_dir
-
-    out = {}
-    for tier in (HIGHLY, MODERATELY, LESS):
-        path = work_dir(spark, "routes_" + tier.lower().replace(" ", "_"))
-        _routes_in_tier(spark, data_dir, tier).write.mode("errorifexists").parquet(path)
-        out[tier] = path
-    return out
+    """Route metrics of one overall tier, from a table written with one folder per tier."""
+    by_tier = write_and_reload(stages(spark, data_dir).tiers, spark, "routes_by_tier", ["overall_popularity"])
+    return by_tier.filter(F.col("overall_popularity") == tier)
 
 
 def fact_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,5 +153,8 @@ def fact_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 58-column trip fact table, written partitioned by year and month."""
-    facts = enrich.build_trip_facts(spark, stages(spark, data_dir).enriched)
+    st = stages(spark, data_dir)
+    days = enrich.trip_fact_days(st.weather, st.weekly_means, enrich.monthly_means_wide(st.weather_taps))
+    labels = route_day_popularity(spark, data_dir).select("route", "date", "daily_popularity")
+    facts = enrich.build_trip_facts(st.boarded, days, st.ridership.join(labels, ["route", "date"]), st.tiers)
     return write_and_reload(facts, spark, "trip_facts", ["year", "month"])

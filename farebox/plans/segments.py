@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.config import write_and_reload
+from farebox.config import broadcast_if_small, write_and_reload
 from farebox.operators import profiles, reports, segments
 from farebox.operators.reports import DEFAULT_MONTHS
 from farebox.plans.stages import Stages, stages
@@ -75,11 +75,12 @@ def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centre of each segment, one row per cluster and feature."""
+    """Centre of each segment, one row per cluster and feature (written table)."""
     st = stages(spark, data_dir)
     seg = _segmentation(st)
     rows = segments.segment_centers(seg, profiles.feature_names(_routes(st)))
-    return spark.createDataFrame(rows, "cluster INT, feature STRING, center DOUBLE")
+    centers = spark.createDataFrame(rows, "cluster INT, feature STRING, center DOUBLE")
+    return write_and_reload(centers, spark, "segment_centers")
 
 
 def segment_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,22 +154,43 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cohort(st: Stages, clusters: Sequence[int] | None) -> DataFrame:
+def _cohort(st: Stages, facts: DataFrame, clusters: Sequence[int] | None) -> DataFrame:
     assignments = _assignments(st)
     if clusters is not None:
         assignments = assignments.filter(F.col("cluster").isin(list(clusters)))
     # One row per rider, so the semi join never repeats a fact row.
-    return st.facts.join(assignments.select("user_id"), "user_id", "left_semi")
+    return facts.join(broadcast_if_small(assignments.select("user_id")), "user_id", "left_semi")
 
 
 def cohort_taps(spark: SparkSession, data_dir: str, clusters: Sequence[int] | None = None) -> DataFrame:
     """Fact rows of the riders in the given segments (default: all)."""
-    return _cohort(stages(spark, data_dir), clusters).select(*FACT_ROW_COLUMNS)
+    st = stages(spark, data_dir)
+    return _cohort(st, st.facts, clusters).select(*FACT_ROW_COLUMNS)
 
 
 def cohort_hourly_load(
     spark: SparkSession, data_dir: str, clusters: Sequence[int] | None = None, months: Sequence[int] = DEFAULT_MONTHS
 ) -> DataFrame:
     """Hourly riders per bus in the given months for the riders of the given segments."""
-    rows = reports.month_filter(_cohort(stages(spark, data_dir), clusters), months)
-    return reports.hourly_bus_load(spark, rows)
+    st = stages(spark, data_dir)
+    return reports.hourly_bus_load(spark, _cohort(st, st.facts_in(months), clusters))
+
+
+def ridership_without_segments(spark: SparkSession, data_dir: str, drop: Sequence[int] = (0, 2, 3, 6)) -> DataFrame:
+    """Each route's taps and riders, and what is left of them without the riders of the
+    segments in ``drop``; routes that keep nothing stay, with zeros."""
+    st = stages(spark, data_dir)
+    # Counted by rider first, so the taps of a shared account meet its segment as one row per route.
+    per_rider = st.facts.groupBy("route", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    left = ~F.col("cluster").isin(list(drop))
+    return (
+        per_rider.join(_assignments(st).select("user_id", "cluster"), "user_id", "left")
+        .groupBy("route")
+        .agg(
+            F.sum("n").alias("taps"),
+            F.count("user_id").alias("riders"),
+            F.coalesce(F.sum(F.when(left, F.col("n"))), F.lit(0)).alias("taps_left"),
+            F.count(F.when(left, F.col("user_id"))).alias("riders_left"),
+        )
+        .withColumn("pct_left", F.lit(100.0) * F.col("taps_left") / F.col("taps"))
+    )

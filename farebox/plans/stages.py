@@ -1,7 +1,7 @@
 """Shared stages of the ridership pipeline for one data folder.
 
 Many jobs start from the same intermediate tables (cleaned taps, boarded
-taps, enriched taps, fact rows). ``Stages`` builds each one at most once per
+taps, rider-days). ``Stages`` builds each one at most once per
 session and data folder. The large ones are written as Parquet tables into a
 fresh folder under ``spark.checkpoint.dir`` and read back: the job keeps the
 table the pipeline is meant to write, and later stages read it instead of
@@ -13,12 +13,14 @@ Call ``reset_stages()`` to rebuild from the raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.config import broadcast_if_small, shared_root, write_and_reload
+from farebox.config import shared_root, write_and_reload
 from farebox.operators import boarding, cleaning, enrich, timetable
 from farebox.sources.taps import read_tap_log
 from farebox.sources.timetable import read_timetable_cells
@@ -96,21 +98,32 @@ class Stages:
     # Boarding and enrichment ----------------------------------------------
     @cached_property
     def boarded(self) -> DataFrame:
-        return self.keep(boarding.assign_boarding_stops(self.cleaned, self.departures), "boarded_taps")
+        """Boarded taps, partitioned by ``service_month`` (1-12) for the month reports."""
+        taps = boarding.assign_boarding_stops(self.cleaned, self.departures)
+        return self.keep(taps.withColumn("service_month", F.month("start_date")), "boarded_taps", ["service_month"])
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self.keep(enrich.join_weather(self.boarded, self.weather), "enriched_taps")
+        """Boarded taps with their weather: joined on reading, so jobs read only the columns they use."""
+        return enrich.join_weather(self.boarded, self.weather)
 
     @cached_property
     def facts(self) -> DataFrame:
         """Fact rows: whole-row distinct enriched taps."""
-        return self.keep(enrich.fact_dedupe(self.enriched), "fact_rows")
+        return enrich.fact_rows(self.boarded, self.weather)
+
+    def facts_in(self, months: Sequence[int]) -> DataFrame:
+        """Fact rows in the given months of any year; only their partitions are read."""
+        return enrich.fact_rows(self.boarded.where(F.col("service_month").isin(list(months))), self.weather)
+
+    @cached_property
+    def rider_days(self) -> DataFrame:
+        return self.keep(enrich.rider_day_counts(self.enriched), "rider_days")
 
     @cached_property
     def ridership(self) -> DataFrame:
         """route_period_ridership: one row per route and date."""
-        return self.cache_small(enrich.route_period_ridership(self.enriched))
+        return self.cache_small(enrich.route_period_ridership(self.rider_days))
 
     @cached_property
     def route_days(self) -> DataFrame:
@@ -121,24 +134,24 @@ class Stages:
         row = enrich.popularity_quartiles(self.route_days).first()
         return row["q25"], row["q50"], row["q75"]
 
+    @cached_property
+    def weather_taps(self) -> DataFrame:
+        return self.cache_small(enrich.weather_tap_counts(self.boarded, self.weather))
+
     @cached_property
     def weekly_means(self) -> DataFrame:
-        return self.cache_small(enrich.weekly_means_wide(self.enriched))
+        return self.cache_small(enrich.weekly_means_wide(self.weather_taps))
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return enrich.impute_weather_weekly(self.enriched, self.weekly_means)
+        """Enriched taps with measures filled from their weekly means."""
+        return enrich.join_weather(self.boarded, enrich.impute_weather_weekly(self.weather, self.weekly_means))
 
     @cached_property
     def facts_imputed(self) -> DataFrame:
         """Fact rows with measures filled from their weekly means."""
-        return enrich.impute_weather_weekly(self.facts, self.weekly_means)
+        return enrich.join_weather(self.boarded, enrich.impute_weather_weekly(self.weather.distinct(), self.weekly_means))
 
     @cached_property
     def tiers(self) -> DataFrame:
-        return self.cache_small(enrich.route_usage_tiers(enrich.route_usage(self.enriched)))
-
-    def facts_with_ridership(self) -> DataFrame:
-        """Fact rows carrying their route-day, route-week and route-month counts."""
-        r = self.ridership
-        return self.facts.join(broadcast_if_small(r), ["route", "date"], "inner")
+        return self.cache_small(enrich.route_usage_tiers(self.cache_small(enrich.route_usage(self.enriched))))
