@@ -3,10 +3,13 @@
 1. Every text is cut into its paragraphs (lines), and also into pieces at words
    whose hash is the lowest for some words around. Such cuts move with the text, so
    a passage copied into the middle of another paragraph is cut there as in its
-   source.
+   source. All runs of as many words as a passage needs are units too: together they
+   reach from the first to the last word that two documents share.
 2. A paragraph's signature is the lowest hash of its five-word shingles under
    several hash functions, cut into bands; ``tune_bands`` chooses the fewest bands
-   that find nearly all pairs at the threshold. A piece has one band, all its words.
+   that find nearly all pairs at the threshold. Pieces and runs match by all their words.
+   Each run has an anchor, the lowest hash of its eight-word groups, which neighbouring
+   runs mostly share. Only runs whose anchor occurs in two documents are looked at.
 3. Paragraphs that collide in a band are joined, and their exact Jaccard
    similarity decides.
 4. Similar paragraphs form clusters (connected components). A cluster stays in its
@@ -30,6 +33,9 @@ SHINGLE = 5
 MIN_WORDS = 8
 #: A cut is the word with the lowest hash among so many words on either side.
 REACH = 6
+#: Hashes that occur in two documents are marked in a table of two to this many bits.
+#: Two hashes can share a bit, which costs time but changes no result.
+MARK_BITS = 27
 
 
 def tune_bands(similarity: float, recall: float = 0.998, most: int = 128) -> tuple[int, int]:
@@ -75,7 +81,73 @@ def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return lo[long], hi[long]
 
 
-def _units(bands: int, rows: int):
+def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each piece between two cuts."""
+    cuts = np.unique(np.concatenate([_cuts(words), words.first]))
+    a, b = cuts[:-1], cuts[1:]
+    long = b - a > REACH
+    return a[long], b[long]
+
+
+def _anchored_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and anchor of each run of ``length`` words of one text."""
+    group = min(MIN_WORDS, length)
+    low, span = words.ngrams(group), 1
+    while span <= length - group:
+        step = min(span, length - group + 1 - span)
+        low = np.minimum(low[:-step], low[step:])
+        span += step
+    left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.hashes))
+    first = np.flatnonzero(left >= length)
+    return first, mix(low[first])
+
+
+def _run_keys(length: int):
+    """The hashes by which pieces and runs are looked up, with their document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words(batch.column("text"))
+            lo, hi = _pieces(words)
+            first, anchors = _anchored_runs(words, length)
+            text = np.searchsorted(words.first, first, "right") - 1
+            new = np.ones(len(first), bool)
+            new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+            owner = np.concatenate([np.searchsorted(words.first, lo, "right") - 1, text[new]])
+            keys = np.concatenate([_runs(words.hashes, lo, hi), anchors[new]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(owner))], ["key", "doc_id"]
+            )
+
+    return run
+
+
+def _marks(docs: DataFrame, length: int) -> np.ndarray:
+    """The table of bits in which the keys that two documents hold are marked."""
+    shared = (
+        docs.mapInArrow(_run_keys(length), "key long, doc_id long")
+        .groupBy("key")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where("low < high")
+    )
+    bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
+    found = (
+        shared.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(key >>> %d & 63 as int))" % (64 - MARK_BITS)).alias("bit"))
+        .groupBy("at")
+        .agg(F.bit_or("bit").alias("bits"))
+        .toArrow()
+    )
+    marks = np.zeros(1 << MARK_BITS - 6, np.int64)
+    marks[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return marks.view(np.uint64)
+
+
+def _marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    bit = keys >> np.uint64(64 - MARK_BITS)
+    return (marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _units(bands: int, rows: int, length: int, marks: np.ndarray):
     factors = np.random.default_rng(11).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +164,11 @@ def _units(bands: int, rows: int):
                     ranks = grams * factor
                     lowest = np.minimum.reduceat(ranks ^ (ranks >> np.uint64(31)), ends)[::2]
                     keys[:, k // rows] = mix(keys[:, k // rows] * np.uint64(31) + lowest + np.uint64(k))
-            cuts = np.unique(np.concatenate([_cuts(words), words.first]))
-            a, b = cuts[:-1], cuts[1:]
-            pieces = b - a >= MIN_WORDS
-            first, end = np.concatenate([lo, a[pieces]]), np.concatenate([hi, b[pieces]])
+            a, b = _pieces(words)
+            shared = _marked(_runs(words.hashes, a, b), marks)
+            runs, anchors = _anchored_runs(words, length)
+            runs = runs[_marked(anchors, marks)]
+            first, end = np.concatenate([lo, a[shared], runs]), np.concatenate([hi, b[shared], runs + length])
             text = np.searchsorted(words.first, first, "right") - 1
             start = words.starts[first] - words.text_at[text]
             signature = pa.ListArray.from_arrays(
@@ -109,7 +182,7 @@ def _units(bands: int, rows: int):
                     pa.array((words.ends[end - 1] - words.starts[first]).astype(np.int32)),
                     pa.array((first - words.first[text]).astype(np.int32)),
                     pa.array((end - first).astype(np.int32)),
-                    pa.concat_arrays([signature, pa.nulls(int(pieces.sum()), signature.type)]),
+                    pa.concat_arrays([signature, pa.nulls(len(first) - len(lo), signature.type)]),
                 ],
                 ["node", "doc_id", "start", "length", "word", "words", "keys"],
             )
@@ -134,15 +207,16 @@ def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 20) -
 
     One row per passage: doc_id, start and length (bytes of the UTF-8 text) and
     kept_doc_id, the smallest id among the documents that hold it or a part of it.
-    Overlapping and adjoining passages of a document are one. Paragraphs match at a
-    Jaccard similarity of ``percent`` or more of their five-word shingles, pieces of
-    paragraphs when all their words are equal; both need eight words. Words are
-    compared with A-Z in lower case. Repeats within one document stay. Null and
+    Every run of ``min_words`` or more words that an earlier document holds too is
+    found from its first to its last word, wherever it stands in its lines. Paragraphs
+    of eight words or more match at a Jaccard similarity of ``percent`` or more of their
+    five-word shingles. Overlapping and adjoining passages of a document are one, and
+    shorter equal pieces can be a part of one. Words are compared with A-Z in lower case. Repeats within one document stay. Null and
     empty texts and null ids have no passages."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     units = write_and_reload(
-        docs.mapInArrow(_units(*tune_bands(percent / 100)), "node long, doc_id long, start int, length int, word int, words int, keys array<long>"),
+        docs.mapInArrow(_units(*tune_bands(percent / 100), min_words, _marks(docs, min_words)), "node long, doc_id long, start int, length int, word int, words int, keys array<long>"),
         spark,
         "passages",
     )

@@ -85,6 +85,16 @@ def test_repeated_passages(spark):
     assert left[0] == texts[0] and left[2] == texts[2] and cut not in left[1] and len(left) == len(texts)
 
 
+def test_passages_inside_lines_are_found_whole(spark):
+    lengths = [20, 21, 25, 33, 51, 51, 51, 80]
+    shared = [prose(700 + k, n) for k, n in enumerate(lengths)]
+    sources = [f"{prose(2 * k, 30)} before{k} {s} after{k} {prose(2 * k + 1, 30)}" for k, s in enumerate(shared)]
+    copies = [f"{prose(300 + k, 40)} ahead{k} {s} behind{k} {prose(400 + k, 20)}" for k, s in enumerate(shared)]
+    found = passages.repeated_passages(frame(spark, sources + copies)).orderBy("doc_id").collect()
+    assert [(r.doc_id - len(shared), r.kept_doc_id, r.n_words) for r in found] == [(k, k, n) for k, n in enumerate(lengths)]
+    assert [copies[k].encode()[r.start : r.start + r.length].decode() for k, r in enumerate(found)] == shared
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.5, 0.8, 0.9):
         bands, rows = passages.tune_bands(similarity)
