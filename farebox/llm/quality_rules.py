@@ -22,10 +22,6 @@ SAMPLE = 1000
 WINDOW = 8
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
-_UPPER = np.zeros(256, bool)
-_UPPER[ord("A") : ord("Z") + 1] = True
-_LETTER = _UPPER.copy()
-_LETTER[ord("a") : ord("z") + 1] = True
 _FOLLOWS = np.zeros(256, bool)
 _FOLLOWS[0x80:0xC0] = True
 
@@ -43,8 +39,17 @@ def many_symbols(w: Words) -> np.ndarray:
 
 
 def mostly_capitals(w: Words) -> np.ndarray:
-    """More than half of the letters A-Z and a-z are capitals."""
-    return 2 * per_text(_UPPER[w.data], w.text_at) > per_text(_LETTER[w.data], w.text_at)
+    """More than half of the letters, of all scripts, are capitals."""
+    if (w.data < 0x80).all():
+        chars, bounds = w.data, w.text_at
+    else:
+        chars = np.frombuffer(w.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        bounds = np.concatenate([[0], np.cumsum(per_text(~_FOLLOWS[w.data], w.text_at))])
+    used = np.bincount(chars)
+    letter, upper = np.zeros((2, len(used)), bool)
+    for code in np.flatnonzero(used).tolist():
+        letter[code], upper[code] = chr(code).isalpha(), chr(code).isalpha() and chr(code).isupper()
+    return 2 * per_text(upper[chars], bounds) > per_text(letter[chars], bounds)
 
 
 def many_exclamations(w: Words) -> np.ndarray:

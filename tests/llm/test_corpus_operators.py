@@ -165,6 +165,12 @@ def test_quality_rules(spark):
     assert (quality_rules.passes(pa.array(texts), every) == quality_rules.passes(pa.array(texts), every[::-1])).all()
 
 
+def test_capitals_are_counted_among_letters_of_all_scripts():
+    texts = ["NATO " + "слово и дело " * 9, "NATO " + "λόγος και " * 9, "NATO " + "كلمة " * 9, "漢字 \U0001f600 ok", None, "СЛОВО И ДЕЛО nato", "NATO and", "NATO an"]
+    found = quality_rules.mostly_capitals(quality_rules.Words(pa.array(texts), lower=False))
+    assert found.tolist() == [False] * 5 + [True, True, True]
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     def text(k, toxic):
         sentences = [prose(100 * k + i, 9) + "." for i in range(8)]
