@@ -5,7 +5,9 @@ halfway between two random centres. Every vector of the table is then filed in i
 leaf of every tree. A query goes down all trees at once through one priority queue,
 which always opens the node that lies least far on the wrong side of a plane, until
 the leaves found hold enough vectors. All vectors of these leaves are compared with
-the query exactly.
+the query exactly. How many are enough is measured on the sample, by comparing some of
+its vectors with all others. In a larger table the nearest vectors lie nearer, so the
+same share of it finds at least as many of them.
 
 Equal vectors are searched once and told apart only in the results, so a vector that
 a third of the rows share costs no more than any other.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -29,9 +31,11 @@ from farebox.llm.sampling import draw
 SAMPLE = 20_000
 TREES = 12
 LEAF = 48
-#: A query stops when its leaves hold this share of the sample, or this many of its vectors if more.
-SEARCH_SHARE = 0.1
+#: A query's leaves hold so many vectors of the sample at least, and more until this share of
+#: the nearest vectors is found for so many queries from the sample.
 SEARCH_LEAST = 1500
+RECALL = 0.95
+TRIALS = 200
 #: Vectors of one leaf that one task compares; fuller leaves are dealt to several.
 LEAF_PART = 20_000
 
@@ -77,8 +81,26 @@ class Forest:
         return found
 
 
-def grow(sample: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 5) -> Forest:
-    """Grow the trees; a node whose vectors a plane can't part stays a leaf."""
+def search_enough(forest: Forest, sample: np.ndarray, k: int) -> int:
+    """How many vectors a query's leaves must hold to find ``RECALL`` of the ``k`` nearest."""
+    enough, k = SEARCH_LEAST, min(k, len(sample) - 1)
+    if k < 1:
+        return enough
+    asked = np.random.default_rng(6).permutation(len(sample))[:TRIALS]
+    distance = (sample**2).sum(axis=1) - 2 * sample[asked] @ sample.T
+    distance[np.arange(len(asked)), asked] = np.inf
+    best = np.argpartition(distance, k - 1, axis=1)[:, :k]
+    homes = forest.leaves(sample[best.ravel()]).reshape(len(asked), k, -1)
+    while enough < len(forest.roots) * len(sample):
+        opened = replace(forest, enough=enough).search(sample[asked])
+        if np.mean([np.isin(home, leaves).any(axis=1).mean() for home, leaves in zip(homes, opened)]) >= RECALL:
+            break
+        enough += enough // 4
+    return enough
+
+
+def grow(sample: np.ndarray, k: int = 10, trees: int = TREES, leaf: int = LEAF, seed: int = 5) -> Forest:
+    """Grow the trees for searches of the ``k`` nearest; a node whose vectors a plane can't part stays a leaf."""
     rng, nodes, roots = np.random.default_rng(seed), [], []
     nothing = np.zeros(sample.shape[1])
     for _ in range(trees):
@@ -106,8 +128,8 @@ def grow(sample: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 5
             todo += [(len(nodes), rows[~above]), (len(nodes) + 1, rows[above])]
             nodes += [None, None]
     normals, offsets, low, high = zip(*nodes)
-    enough = max(SEARCH_LEAST, int(SEARCH_SHARE * len(sample)))
-    return Forest(np.array(normals), np.array(offsets), np.array(low), np.array(high), roots, enough)
+    forest = Forest(np.array(normals), np.array(offsets), np.array(low), np.array(high), roots, SEARCH_LEAST)
+    return replace(forest, enough=search_enough(forest, sample, k))
 
 
 def _comparable(vectors: DataFrame) -> DataFrame:
@@ -146,7 +168,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     groups = asked.groupBy("vector").agg(F.min("vec_id").alias("asked"))
 
     drawn = draw(distinct.select("vector", F.col("ids")[0].alias("first_id")), "first_id", SAMPLE).toPandas()
-    forest = grow(np.array(drawn["vector"].tolist()).reshape(-1, length))
+    forest = grow(np.array(drawn["vector"].tolist()).reshape(-1, length), k)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

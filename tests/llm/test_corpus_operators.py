@@ -225,6 +225,15 @@ def test_nearest_matches_brute_force(spark):
     assert neighbours.nearest(vectors.where("vec_id < 3"), vectors.where("vec_id < 3"), k=10).count() == 6
 
 
+def test_search_finds_most_neighbours_in_many_dimensions():
+    x = np.random.default_rng(8).normal(size=(24_000, 64))
+    forest, asked = neighbours.grow(x[:20_000]), x[-60:]
+    distance = (x**2).sum(axis=1) - 2 * asked @ x.T
+    best = np.argsort(distance, axis=1)[:, 1:11]
+    found = [np.isin(forest.leaves(x[rows]), leaves).any(axis=1).mean() for rows, leaves in zip(best, forest.search(asked))]
+    assert np.mean(found) >= 0.9
+
+
 @pytest.fixture(scope="module")
 def lattice():
     return segmentation.PieceLattice(tokenizer("piece_bpe_32k.model"))
