@@ -175,7 +175,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
                 at = np.flatnonzero(opens)
                 last = np.append(at[1:], len(labels))[: len(at)] - 1
                 columns = [doc_ids.take(pa.array(text[at])), names.take(pa.array(labels[at])),
-                           pa.array(starts[at].astype(np.int64)), pa.array((starts[last] + sizes[last] - starts[at]).astype(np.int64))]
+                           pa.array(starts[at].astype(np.int64)), pa.array((starts[last] + sizes[last] - starts[at]).astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "start", "length"])
                 continue
             k = len(model.languages)

@@ -8,7 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.config import work_dir
-from farebox.llm import language, neighbours, ngram_join, packing, passages, quality_rules, segmentation, toxicity, warc
+from farebox.llm import (
+    infill,
+    language,
+    neighbours,
+    ngram_join,
+    packing,
+    passages,
+    quality_rules,
+    secret_scan,
+    segmentation,
+    token_files,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +103,43 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The four best segmentations of every document into pieces."""
     return segmentation.best_segmentations(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"), n=4)
+
+
+def token_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document, counted in flat token files that hold all of them."""
+    path = work_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), path)
+    return token_files.document_token_counts(spark, path, token_files.SEPARATOR)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.PATTERN_KINDS))
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, by its digest, and the digest of the text restored from it."""
+    made = infill.fill_in_middle(_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infill.original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -62,7 +62,7 @@ def write_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z")
             "first_id", F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(http) + F.octet_length(stored), F.lit("\r\n\r\n"),
-    ]
+    ]
     pages.select(F.concat(*header, http, stored).alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
 
 
@@ -100,7 +100,7 @@ def _record(data: bytes, at: int) -> tuple[int, dict]:
         "record_type": header.get("warc-type"), "record_id": header.get("warc-record-id"),
         "target_uri": header.get("warc-target-uri"), "refers_to": header.get("warc-refers-to"),
         "payload_bytes": size, "payload_digest": digest, "payload": None if revisit else payload,
-    }
+    }
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -151,7 +151,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), *((c, pa.string()) for c in
          ("problem", "record_type", "record_id", "target_uri", "refers_to")), ("payload_bytes", pa.int64()),
          ("payload_digest", pa.string()), ("payload", pa.binary())]
-    )
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
