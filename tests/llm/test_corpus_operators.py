@@ -95,10 +95,43 @@ def test_passages_inside_lines_are_found_whole(spark):
     assert [copies[k].encode()[r.start : r.start + r.length].decode() for k, r in enumerate(found)] == shared
 
 
-def test_bands_reach_the_recall():
+def test_every_shared_run_is_found(spark):
+    """All words in a run of 20 that an earlier text holds too, and no others, against a search of all runs."""
+    rng = random.Random(12)
+    phrases = [prose(2000 + k, rng.choice([8, 9, 12, 15, 19, 20, 24, 31, 32, 33, 45, 70])).split() for k in range(14)]
+    texts = []
+    for k in range(60):
+        words = prose(3000 + k, 15).split()
+        for _ in range(rng.randint(1, 5)):
+            phrase = rng.choice(phrases)
+            a, b = sorted(rng.sample(range(len(phrase) + 1), 2)) if rng.random() < 0.3 else (0, len(phrase))
+            words += phrase[a:b] + [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([0, 1, 4, 90]))]
+        texts.append(" ".join(words))
+    first, want = {}, []
+    for k, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[i : i + 20]) for i in range(len(words) - 19)]
+        covered = {j for i, run in enumerate(runs) if first.get(run, k) < k for j in range(i, i + 20)}
+        for run in runs:
+            first.setdefault(run, k)
+        spots = [i for i in sorted(covered) if i - 1 not in covered]
+        want += [(k, i, next(j for j in range(i, len(words) + 1) if j not in covered) - i) for i in spots]
+    found = passages.shared_runs(frame(spark, texts), 20).collect()
+    covered = {(r.doc_id, w) for r in found for w in range(r.word, r.word + r.words)}
+    assert covered == {(k, w) for k, i, n in want for w in range(i, i + n)} and len(want) > 30
+    assert all(r.kept_doc_id < r.doc_id for r in found)
+
+
+def test_bands_reach_the_recall_and_leave_unrelated_paragraphs_alone():
     for similarity in (0.5, 0.8, 0.9):
         bands, rows = passages.tune_bands(similarity)
-        assert 1 - (1 - similarity**rows) ** bands >= 0.998
+        assert 1 - (1 - similarity**rows) ** bands >= 0.998 and 1 - (1 - 0.1**rows) ** bands <= 0.01
+
+
+def test_cutting_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c d", "y"), (3, None, "z")], "doc_id long, text string, spans string")
+    cut = passages.without_passages(docs, spark.createDataFrame([(2, 0, 3), (1, 0, 5)], "doc_id long, start int, length int"))
+    assert sorted(map(tuple, cut.collect())) == [(2, "c d", "y"), (3, None, "z")]
 
 
 def test_packing_covers_every_token_once(spark):
