@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from farebox.llm.sampling import draw
 from farebox.llm.words import SPACE, Words, slices
 
-#: Documents of each language that the model is fitted on, at most, and their characters.
+#: The model is fitted in one process, on up to so many documents of each language, of up to so many characters each.
 TRAINING_DOCS = 400
 TRAINING_CHARS = 50_000
 SWITCH_PENALTY = 12.0
@@ -124,12 +124,13 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     return LanguageModel(names, table.astype(np.float32), np.vstack([in_script, np.ones(len(names), bool)]))
 
 
-def train(docs: DataFrame, most: int = TRAINING_DOCS) -> LanguageModel:
+def train(docs: DataFrame, most: int = TRAINING_DOCS, most_chars: int = TRAINING_CHARS) -> LanguageModel:
     """Fit on up to ``most`` documents (doc_id, text, lang) of each language, drawn by a hash of their id.
 
+    Only texts of up to ``most_chars`` characters are drawn, which bounds the memory of the fit.
     The caller chooses which documents may be learned from. Null texts and languages
     teach nothing."""
-    usable = docs.where(F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS))
+    usable = docs.where(F.col("lang").isNotNull() & (F.length("text") <= most_chars))
     rows = draw(usable.select("doc_id", "text", "lang"), "doc_id", most, by="lang").toPandas()
     rows = rows.sort_values(["doc_id", "text"])
     return fit(rows["text"].tolist(), rows["lang"].tolist())
@@ -141,7 +142,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
     ``lang_pred`` is the language with most bytes of words, ``score`` its share of
     them. A text that is null or has no letter is ``und`` with score 0. With ``spans``
     there is one row per span of one language instead: doc_id, lang, start, length
-    (bytes of the UTF-8 text)."""
+    (bytes of the UTF-8 text). A model that has seen no language finds none: all texts
+    are ``und``, and there are no spans."""
+    if not model.languages:
+        nothing = docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        no_spans = docs.select("doc_id", F.lit("und").alias("lang"), *(F.lit(0).cast("long").alias(c) for c in ("start", "length")))
+        return no_spans.where("false") if spans else nothing
 
     def scored(batch: pa.RecordBatch) -> Iterator[tuple]:
         for part in slices(iter([batch])):
@@ -159,7 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
                 starts.append((w.starts - w.text_at[text]).astype(np.int32))
                 sizes.append((w.ends - w.starts).astype(np.int32))
                 plain = np.zeros(len(w.data) + 1, np.int64)
-                np.cumsum(_SCRIPT[w.data] == 0, out=plain[1:])
+                np.cumsum((_SCRIPT[w.data] == 0) & (w.data < 0x80), out=plain[1:])
                 letters = np.diff(plain[w.text_at]) > 0
                 for k in np.flatnonzero(~letters):
                     letters[k] = any(map(str.isalpha, part.column("text")[int(k)].as_py() or ""))

@@ -17,8 +17,8 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from farebox.llm.words import slices
 
-#: Distinct words that a worker remembers; beyond that it starts afresh.
+#: Distinct words that a worker remembers; beyond that it forgets the older half.
 REMEMBERED = 300_000
 #: Words of up to so many characters are searched together, so many at a time.
 SHORT, TOGETHER = 48, 16_384
@@ -192,19 +192,19 @@ class PieceLattice:
             if score > -np.inf:
                 self.known[word] = raw[lo:hi], score, score - other
 
-    def segment_all(self, texts: list[str], n: int) -> list[list[tuple[float, bytes]]]:
-        """``segment`` for each text."""
+    def segment_all(self, texts: list[str], n: int) -> list[list[tuple[float, bytes, bool]]]:
+        """``segment`` for each text, and whether each segmentation decodes to the same text as the best one."""
         words = [_WORD.findall(self.normalize(text)) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2, None))
         self.learn(list(set().union(*words) - self.known.keys()))
         return [self._combine(own, n) for own in words]
 
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """Up to ``n`` segmentations of a text, best first: score and ids (little-endian, 32 bits)."""
-        return self.segment_all([text], n)[0]
+        return [(score, raw) for score, raw, _ in self.segment_all([text], n)[0]]
 
-    def _combine(self, words: list[str], n: int) -> list[tuple[float, bytes]]:
+    def _combine(self, words: list[str], n: int) -> list[tuple[float, bytes, bool]]:
         known = self.known
         found = [known[w] for w in words]
         parts = [f[0] for f in found]
@@ -228,16 +228,19 @@ class PieceLattice:
             )
         out = []
         for loss, chosen in combined:
-            own = parts.copy() if chosen else parts
+            own, same = parts.copy() if chosen else parts, True
             for k, ids in chosen.items():
+                same = same and self._written(ids) == self._written(np.frombuffer(parts[k], "<u4").tolist())
                 own[k] = np.array(ids, "<u4").tobytes()
-            out.append((total - loss, b"".join(own)))
+            out.append((total - loss, b"".join(own), same))
         return out
 
+    def _written(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.text_of.__getitem__, ids))
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the blank that the model puts before it."""
-        text = b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.replace(BLANK, " ").removeprefix(" ")
+        return self._written(ids.tolist()).decode("utf-8", "replace").replace(BLANK, " ").removeprefix(" ")
 
 
 def lattice(path: str) -> PieceLattice:
@@ -262,10 +265,10 @@ def best_segmentations(docs: DataFrame, model: str, n: int = 4, keep_ids: bool =
             rows = []
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), texts, pieces.segment_all(texts, n)):
-                for rank, (score, raw) in enumerate(found, 1):
+                whole = pieces.decode(np.frombuffer(found[0][1], "<u4")) == text.replace(BLANK, " ")
+                for rank, (score, raw, same) in enumerate(found, 1):
                     ids = np.frombuffer(raw, "<u4")
-                    same = pieces.decode(ids) == text.replace(BLANK, " ")
-                    rows.append((doc_id, rank, score, len(ids), zlib.crc32(raw), same, ids if keep_ids else None))
+                    rows.append((doc_id, rank, score, len(ids), zlib.crc32(raw), whole and same, ids if keep_ids else None))
             columns = list(zip(*rows)) or [()] * 7
             kept = len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[:kept], types)], names)

@@ -17,6 +17,16 @@ _WRITTEN = {byte: 0x100 + k for k, byte in enumerate(_UNPRINTED)}
 _ENCODERS: dict[str, "ChunkEncoder"] = {}
 
 
+def _is_plain_word(chunk: str) -> bool:
+    """Whether all of ``chunk`` is lower-case letters that the tokenizer neither changes nor parts.
+
+    Beyond Greek and Cyrillic this is left to the tokenizer, as are capitals: the small form
+    of some is a letter and a mark, which belongs to the punctuation after it."""
+    if chunk.isascii():
+        return chunk.isalpha()
+    return max(chunk) < "\u0530" and chunk.isalpha() and chunk == chunk.lower() and is_normalized("NFC", chunk)
+
+
 class ChunkEncoder:
     """Encodes with a tokenizer file that ignores case and whose tokens never span white space.
 
@@ -40,11 +50,11 @@ class ChunkEncoder:
             self.known = {"": b""}
         unmet = set().union(*chunks) - self.known.keys()
         heads = {c: c.rstrip(punctuation) for c in unmet}
-        marked = {c: len(head) for c, head in heads.items() if head != c and head.isalpha()}
+        marked = {c: len(head) for c, head in heads.items() if head != c and _is_plain_word(head)}
         parts = {c[:n] for c, n in marked.items()} | {c[n:] for c, n in marked.items()}
         new, merge = [], self.tokenizer.model.tokenize
         for chunk in (unmet - marked.keys() | parts) - self.known.keys():
-            if chunk.isalpha() and chunk.islower() and is_normalized("NFC", chunk):
+            if _is_plain_word(chunk):
                 word = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(_WRITTEN)
                 self.known[chunk] = array("I", [token.id for token in merge(word)]).tobytes()
             else:

@@ -23,7 +23,7 @@ from farebox.llm.words import SPACE, Words, slices
 
 #: Labelled documents of each class that the model is fitted on, at most.
 TRAINING_DOCS = 1500
-#: Longer texts are left out of the fit, which runs in one process; all are scored.
+#: Longer texts are left out of the fit, which runs in one process, unless it is told otherwise; all are scored.
 TRAINING_CHARS = 50_000
 _GAPS = SPACE.copy()
 _GAPS[[b for b in range(128) if not chr(b).isalnum() and b != ord("'")]] = True
@@ -117,16 +117,17 @@ def fit(texts: list[str], toxic: list[int], steps: int = 300, least: int = 3) ->
     return ToxicityModel(hashes, theta[:-1], float(theta[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS, most_chars: int = TRAINING_CHARS) -> ToxicityModel:
     """Fit on up to ``most`` toxic and ``most`` clean documents, drawn by a hash of their id.
 
+    Of these, texts of up to ``most_chars`` characters are used, which bounds the memory of the fit.
     ``labels`` has doc_id and toxic (0, 1 or null: not used). Which documents may be
     learned from is for the caller to choose through ``labels``."""
     labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null")
     drawn = broadcast_if_small(draw(labels, "doc_id", most, by="toxic"), 2 * most)
     rows = (
         docs.select("doc_id", "text")
-        .where(F.length("text") <= TRAINING_CHARS)
+        .where(F.length("text") <= most_chars)
         .join(drawn, "doc_id")
         .select("doc_id", "text", "toxic")
         .toPandas()

@@ -151,6 +151,32 @@ def test_packing_covers_every_token_once(spark):
         assert total <= 256 and total & (total - 1) == 0
 
 
+def test_ids_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    from farebox.llm.tokens import encoder
+
+    rng = random.Random(6)
+    texts = ["İKİ. İki, iki.", "ΟΔΟΣ. ς", "e\u0301. E\u0301!", "don't, cats' 'tis", "\u00a0. a\u00a0b", "ﬁne. ǅ. ß.", "a\u0307.", "१२. ٣."]
+    planes = [(0x20, 0x7F), (0x20, 0x7F), (0xA0, 0x530), (0x300, 0x370), (0x530, 0x3000), (0x4E00, 0x4F00), (0x1F300, 0x1F700)]
+    for _ in range(3000):
+        texts.append("".join(rng.choice([" ", ".", "'", "\n", *(chr(rng.randrange(*rng.choice(planes))) for _ in range(3))]) for _ in range(rng.randint(1, 30))))
+    path = tokenizer("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    for text, ids in zip(texts, encoder(path).encode(texts, 1)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids + [1], text
+
+
+def test_token_files_hold_all_texts(spark):
+    from tokenizers import Tokenizer
+
+    texts, path = [*ODD, "one two, three"], work_dir(spark, "token_test")
+    token_files.write_token_files(frame(spark, texts), tokenizer("word_bpe_49k.json"), path)
+    counts = [r.n_tokens for r in token_files.document_token_counts(spark, path, token_files.SEPARATOR).collect()]
+    plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    assert sorted(counts) == sorted(len(plain.encode(t or "", add_special_tokens=False).ids) for t in texts)
+
+
 def test_token_counts_across_block_edges(spark, tmp_path):
     rng = np.random.default_rng(2)
     sizes = [0, 5, 0, 40, 1, 17, 200, 0, 3]
@@ -234,10 +260,13 @@ def test_languages_of_texts_and_spans(spark):
     rows = [(i, words(i, alphabets[lang]), lang) for i, lang in enumerate(["aa", "bb", "ru"] * 20)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     mixed = words(900, "abcdef") + " " + words(901, "ghijkl") + " " + words(902, "абвгде")
-    found = language.identify_languages(frame(spark, [r[1] for r in rows[:9]] + [None, "", "12 -- !", mixed]), model).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in found[:12]] == ["aa", "bb", "ru"] * 3 + ["und"] * 3
+    found = language.identify_languages(frame(spark, [r[1] for r in rows[:9]] + [None, "", "12 -- !", "3 × 4 ÷ 5", mixed]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found[:13]] == ["aa", "bb", "ru"] * 3 + ["und"] * 4
     spans = language.identify_languages(frame(spark, [mixed]), model, spans=True).orderBy("start").collect()
     assert [s.lang for s in spans] == ["aa", "bb", "ru"]
+    unlearned = language.train(spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, lang string"))
+    assert [(r.lang_pred, r.score) for r in language.identify_languages(frame(spark, [mixed, None]), unlearned).collect()] == [("und", 0.0)] * 2
+    assert language.identify_languages(frame(spark, [mixed]), unlearned, spans=True).count() == 0
 
 
 def test_nearest_matches_brute_force(spark):
