@@ -4,15 +4,16 @@ The tap log arrives in batches cut by ``logged_at`` ranges, in order. Each
 batch is applied with ``apply_batch``:
 
 1. its valid, in-service, non-Sunday taps are written as a new folder of the
-   table's tap store, partitioned by service date;
+   table's tap store, in the order of their service dates, so each file and row
+   group spans few dates;
 2. the route-days the batch touched are recomputed from all stored taps of
-   those days (partition pruning plus a semi-join), applying the repeat-tap
-   rule, so a late tap can lower a day's count;
+   those days, applying the repeat-tap rule, so a late tap can lower a day's
+   count; only folders that hold such days are read, and only their row groups;
 3. the new table is the previous snapshot without the touched route-days,
    plus their recomputed rows (a route-day without kept taps has no row);
    it is written as a new snapshot folder;
-4. a progress row (sequence, ``logged_at`` range, tap folder, snapshot
-   folder) is appended last. That row is the commit: readers and later
+4. a progress row (sequence, ``logged_at`` range, tap folder and its service
+   dates, snapshot folder) is appended last. That row is the commit: readers and later
    batches only see folders named by committed rows, so a batch that failed
    half-way leaves nothing visible, and rerunning a committed range is a
    no-op.
@@ -32,14 +33,16 @@ from pyspark.sql.utils import AnalysisException
 from farebox.config import broadcast_if_small
 from farebox.operators.cleaning import daily_route_ridership, debounce_taps, drop_weekdays, service_hours, valid_taps
 
-PROGRESS_SCHEMA = "seq INT, lo TIMESTAMP_NTZ, hi TIMESTAMP_NTZ, taps_folder STRING, snapshot_folder STRING"
+PROGRESS_SCHEMA = (
+    "seq INT, lo TIMESTAMP_NTZ, hi TIMESTAMP_NTZ, taps_folder STRING, days ARRAY<DATE>, snapshot_folder STRING"
+)
 TABLE_SCHEMA = "route STRING, start_date DATE, taps BIGINT, riders BIGINT"
 
 
 def progress(spark: SparkSession, table_dir: str) -> DataFrame:
     """Committed batches, one row each."""
     try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{table_dir}/_progress")
+        return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{table_dir}/progress")
     except AnalysisException:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
@@ -48,12 +51,15 @@ def _committed(spark: SparkSession, table_dir: str) -> list:
     return sorted(progress(spark, table_dir).collect(), key=lambda r: r["seq"])
 
 
+def _snapshot(spark: SparkSession, done: list) -> DataFrame:
+    if not done:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(done[-1]["snapshot_folder"])
+
+
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The route-day table as of the last committed batch."""
-    rows = _committed(spark, table_dir)
-    if not rows:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(rows[-1]["snapshot_folder"])
+    return _snapshot(spark, _committed(spark, table_dir))
 
 
 def apply_batch(spark: SparkSession, table_dir: str, batch: DataFrame, lo, hi) -> bool:
@@ -69,27 +75,27 @@ def apply_batch(spark: SparkSession, table_dir: str, batch: DataFrame, lo, hi) -
         raise ValueError(f"range [{lo}, {hi}) overlaps the committed log up to {done[-1]['hi']}")
 
     tag = uuid.uuid4().hex[:12]
-    taps_folder = f"{table_dir}/taps/batch={tag}"
+    taps_folder = f"{table_dir}/taps/{tag}"
     in_range = batch.filter((F.col("logged_at") >= F.lit(lo)) & (F.col("logged_at") < F.lit(hi)))
     valid = drop_weekdays(service_hours(valid_taps(in_range)))
-    valid.write.mode("errorifexists").partitionBy("start_date").parquet(taps_folder)
+    valid.hint("rebalance", "start_date").sortWithinPartitions("start_date").write.mode("errorifexists").parquet(taps_folder)
 
     # With the schema given, a batch without a single valid tap reads as an empty table.
-    new_taps = spark.read.schema(valid.schema).parquet(taps_folder)  # its own partitions: start_date only
-    touched = new_taps.select("route", "start_date").distinct()
-    days = [r["start_date"] for r in new_taps.select("start_date").distinct().collect()]
-    folders = [r["taps_folder"] for r in done] + [taps_folder]
-    stored = spark.read.schema(valid.schema).option("basePath", f"{table_dir}/taps").parquet(*folders).drop("batch")
+    touched = spark.read.schema(valid.schema).parquet(taps_folder).select("route", "start_date").distinct().persist()
+    days = [r["start_date"] for r in touched.select("start_date").distinct().collect()]
+    folders = [r["taps_folder"] for r in done if not set(days).isdisjoint(r["days"])] + [taps_folder]
+    stored = spark.read.schema(valid.schema).parquet(*folders)
     # Touched service days are bounded by the lateness window, so the list is short.
     day_taps = stored.filter(F.col("start_date").isin(days)).join(broadcast_if_small(touched), ["route", "start_date"], "left_semi")
     recomputed = daily_route_ridership(debounce_taps(day_taps))
 
-    previous = current_table(spark, table_dir)
+    previous = _snapshot(spark, done)
     table = previous.join(touched, ["route", "start_date"], "left_anti").unionByName(recomputed)
     snapshot_folder = f"{table_dir}/snapshots/snap-{tag}"
     table.filter(F.col("taps") > 0).write.mode("errorifexists").parquet(snapshot_folder)
+    touched.unpersist()
 
     seq = (done[-1]["seq"] + 1) if done else 1
-    commit = spark.createDataFrame([(seq, lo, hi, taps_folder, snapshot_folder)], PROGRESS_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{table_dir}/_progress")
+    commit = spark.createDataFrame([(seq, lo, hi, taps_folder, days, snapshot_folder)], PROGRESS_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{table_dir}/progress")
     return True
