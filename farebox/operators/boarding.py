@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.config import broadcast_if_small
 from farebox.functions.clock import boarding_probe_minute
+from farebox.operators.cleaning import SERVICE_END_SEC, SERVICE_START_SEC, SUNDAY, mark_repeat_taps, validate_taps
 
 MINUTES_PER_DAY = 1440
 BOARDING_LEAD_MIN = 2
@@ -54,3 +55,52 @@ def scheduled_route_taps(taps: DataFrame, sheets: DataFrame) -> DataFrame:
     """Taps whose route text equals a timetable sheet name; each tap once."""
     names = broadcast_if_small(sheets.select(F.col("sheet").alias("route")).distinct())
     return taps.join(names, "route", "left_semi").select(*taps.columns)
+
+
+def tap_fates(raw: DataFrame, sheets: DataFrame, departures: DataFrame, weather: DataFrame) -> DataFrame:
+    """``route`` and ``fate`` of every tap of the raw log; copies of a row are one tap.
+
+    The fate is the first step that loses the tap: a validation check (``missing_field``,
+    ``bad_date``, ``bad_time``), ``off_hours``, ``sunday``, ``repeat``, ``no_timetable``,
+    ``no_departure`` or ``no_weather``. Taps that become facts are ``kept``."""
+    early = (
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(~F.col("start_sec").between(SERVICE_START_SEC, SERVICE_END_SEC), "off_hours")
+        .when(F.dayofweek("tap_date") == SUNDAY, "sunday")
+    )
+    taps = validate_taps(raw.dropDuplicates(["object_id"])).withColumn("fate", early)
+    served = taps.filter(F.col("fate").isNull()).select("object_id", "user_id", "route", F.col("tap_date").alias("start_date"), "start_sec")
+
+    yes = F.lit(True)
+    names = sheets.select(F.col("sheet").alias("route")).distinct().withColumn("scheduled", yes)
+    days = weather.select(F.col("date").alias("start_date")).distinct().withColumn("known_weather", yes)
+    stops = departure_minute_lookup(departures)
+    followed = (
+        mark_repeat_taps(served)
+        .withColumn("probe_minute", boarding_probe_minute(F.col("start_sec"), BOARDING_LEAD_MIN))
+        .join(broadcast_if_small(names), "route", "left")
+        .join(broadcast_if_small(stops), ["route", "probe_minute"], "left")
+        .join(broadcast_if_small(days), "start_date", "left")
+    )
+    late = (
+        F.when(F.col("repeated"), "repeat")
+        .when(F.col("scheduled").isNull(), "no_timetable")
+        .when(F.col("boarding_stop").isNull(), "no_departure")
+        .when(F.col("known_weather").isNull(), "no_weather")
+        .otherwise("kept")
+    )
+    lost = taps.filter(F.col("fate").isNotNull()).select("route", "fate")
+    return lost.unionByName(followed.select("route", late.alias("fate")))
+
+
+def origin_destination_flows(boarded: DataFrame) -> DataFrame:
+    """``trips`` and ``riders`` per ``origin`` and ``destination`` over the boarded taps.
+
+    A rider is taken to leave the bus where they board the next one that day, and after the
+    last ride where the day began. The destination is null if that is the origin itself, and
+    for a rider's only tap of a day. One task holds one rider's day at a time."""
+    day = Window.partitionBy("user_id", "start_date").orderBy("start_sec", "route")
+    following = F.coalesce(F.lead("boarding_stop").over(day), F.first("boarding_stop").over(day))
+    trips = boarded.select("user_id", F.col("boarding_stop").alias("origin"), following.alias("following"))
+    trips = trips.withColumn("destination", F.when(F.col("following") != F.col("origin"), F.col("following")))
+    return trips.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("trips"), F.countDistinct("user_id").alias("riders"))

@@ -90,17 +90,17 @@ def drop_weekdays(taps: DataFrame, days: Sequence[int] = (SUNDAY,), date_col: st
     return taps.filter(~F.dayofweek(F.col(date_col)).isin(list(days)))
 
 
-def debounce_taps(
+def mark_repeat_taps(
     taps: DataFrame,
     gap_sec: int = REPEAT_TAP_GAP_SEC,
     keys: Sequence[str] = ("user_id", "route", "start_date"),
 ) -> DataFrame:
-    """Drops a tap when the next tap of the same rider, route and day comes
-    less than ``gap_sec`` later; a gap of exactly ``gap_sec`` keeps both.
+    """Adds ``repeated``: whether the next tap of the same rider, route and day comes
+    less than ``gap_sec`` later; a gap of exactly ``gap_sec`` marks neither.
 
     Taps are ordered by ``start_sec`` then ``object_id``. Copies of one row
     (same ``object_id``) sort next to each other, so the earlier copy sees a
-    zero gap and is dropped: the rule removes re-sent rows as well.
+    zero gap and is marked: the rule finds re-sent rows as well.
 
     The day is cut into slices ``gap_sec`` wide, so a tap's next tap within
     the gap lies in its own slice or the following one. Each tap is sent to
@@ -116,12 +116,21 @@ def debounce_taps(
     w = Window.partitionBy(*keys, "_slice").orderBy("start_sec", "object_id")
     nxt = F.lead("start_sec").over(w)
     return (
-        both.withColumn("_next", nxt)
-        .filter(~F.col("_ghost") & (F.col("_next").isNull() | ((F.col("_next") - F.col("start_sec")) >= gap_sec)))
-        .drop("_ghost", "_slice", "_next")
+        both.withColumn("repeated", F.coalesce(nxt - F.col("start_sec") < gap_sec, F.lit(False)))
+        .filter(~F.col("_ghost"))
+        .drop("_ghost", "_slice")
     )
 
 
+def debounce_taps(
+    taps: DataFrame,
+    gap_sec: int = REPEAT_TAP_GAP_SEC,
+    keys: Sequence[str] = ("user_id", "route", "start_date"),
+) -> DataFrame:
+    """Drops the taps that ``mark_repeat_taps`` marks."""
+    return mark_repeat_taps(taps, gap_sec, keys).filter(~F.col("repeated")).drop("repeated")
+
+
 def clean_taps(raw: DataFrame) -> DataFrame:
     """Raw tap log -> cleaned taps (one row per surviving tap).
 

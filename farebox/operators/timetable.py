@@ -90,3 +90,24 @@ def departure_list(repaired: DataFrame) -> DataFrame:
         .groupBy("route", "stop_sec")
         .agg(F.max_by("stop", "stop_pos").alias("stop"))
     )
+
+
+def repair_workbook_cells(cells: DataFrame) -> DataFrame:
+    """The repaired timetables of many workbooks, as cells to be written into workbooks again.
+
+    ``cells`` has file_id, path, tab, sheet, row_num, col_num and cell; each sheet is a route of
+    its own. The title row goes: stop names stand in row 0 and trips from row 1 on, as
+    ``clock_sec``. Cells without a time and columns without a stop name are left out."""
+    of_file = ["file_id", "path", "tab", "sheet"]
+    sheets = cells.select(F.struct(*of_file).alias("sheet"), "row_num", "col_num", "cell")
+    names = cells.filter(F.col("row_num") == STOP_NAME_ROW).select(
+        *of_file, F.lit(0).alias("row_num"), "col_num", "cell", F.lit(None).cast("int").alias("clock_sec")
+    )
+    times = repair_timetable(sheets).filter(F.col("stop_sec").isNotNull()).select(
+        *(F.col("route")[c].alias(c) for c in of_file),
+        (F.col("trip_pos") + 1).alias("row_num"),
+        F.col("stop_pos").alias("col_num"),
+        F.lit(None).cast("string").alias("cell"),
+        F.col("stop_sec").alias("clock_sec"),
+    )
+    return names.unionByName(times)

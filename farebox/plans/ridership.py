@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.config import write_and_reload
+from farebox.config import work_dir, write_and_reload
 from farebox.functions.calendar import add_calendar_features
 from farebox.operators import boarding, cleaning, enrich
 from farebox.plans.stages import stages
 from farebox.schemas import CLEAN_TAP_COLUMNS, HIGHLY
+from farebox.sources.sinks import read_csv, write_csv
+from farebox.sources.weather import prepare_weather, read_weather_export
 
 
 def clean_taps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +153,27 @@ def fact_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages(spark, data_dir).facts
 
 
+def tap_loss_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taps per route and fate: kept as a fact, or lost at one of the steps before."""
+    st = stages(spark, data_dir)
+    return boarding.tap_fates(st.raw_taps, st.cells, st.departures, st.weather).groupBy("route", "fate").agg(F.count(F.lit(1)).alias("taps"))
+
+
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and riders between each boarding stop and the stop where the rider boards next that day."""
+    return boarding.origin_destination_flows(stages(spark, data_dir).boarded)
+
+
+def trip_facts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows, built with weather from a CSV export, written as CSV and read back from it."""
+    exports = work_dir(spark, "csv_exports")
+    write_csv(read_weather_export(spark, data_dir), f"{exports}/weather_daily.csv")
+    weather = prepare_weather(read_weather_export(spark, exports, fmt="csv"))
+    facts = enrich.fact_rows(stages(spark, data_dir).boarded, weather)
+    write_csv(facts, f"{exports}/trip_facts.csv")
+    return read_csv(spark, f"{exports}/trip_facts.csv", facts.schema)
+
+
 def build_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 58-column trip fact table, written partitioned by year and month."""
     st = stages(spark, data_dir)

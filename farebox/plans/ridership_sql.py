@@ -288,3 +288,32 @@ SELECT e.session_id, e.user_id, e.route, e.date, e.start_sec, t.overall_populari
 FROM enriched e LEFT JOIN tiers t USING (route)"""
 
 FACT_ROWS_SQL = _with(*FACTS_BASE) + "SELECT * FROM facts"
+
+TAP_LOSS_BY_ROUTE_SQL = _with(*CLEANED_TAPS_BASE, _REPAIRED, _DEPARTURES, _WEATHER) + """, taps AS (
+  SELECT * FROM parsed_taps QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY logged_at) = 1
+),
+fates AS (
+  SELECT t.route, CASE
+    WHEN t.session_id IS NULL OR t.user_id IS NULL OR t.route IS NULL OR t.raw_date IS NULL OR t.raw_time IS NULL THEN 'missing_field'
+    WHEN t.d IS NULL THEN 'bad_date'
+    WHEN t.s IS NULL THEN 'bad_time'
+    WHEN t.s < 21600 OR t.s > 82800 THEN 'off_hours'
+    WHEN dayofweek(t.d) = 0 THEN 'sunday'
+    WHEN n.next_s - n.s < 300 THEN 'repeat'
+    WHEN NOT EXISTS (SELECT 1 FROM timetable_cells c WHERE c.sheet = t.route) THEN 'no_timetable'
+    WHEN dep.last_sec IS NULL OR dep.last_sec < t.s - t.s % 60 + 120 THEN 'no_departure'
+    WHEN NOT EXISTS (SELECT 1 FROM weather w WHERE w.date = t.d) THEN 'no_weather'
+    ELSE 'kept' END AS fate
+  FROM taps t
+  LEFT JOIN with_next n ON n.object_id = t.object_id
+  LEFT JOIN (SELECT route, max(stop_sec) AS last_sec FROM departures GROUP BY route) dep ON dep.route = t.route
+)
+SELECT route, fate, count(*) AS taps FROM fates GROUP BY route, fate"""
+
+ORIGIN_DESTINATION_FLOWS_SQL = _with(*BOARDED_BASE) + """
+SELECT origin, nullif(following, origin) AS destination, count(*) AS trips, count(DISTINCT user_id) AS riders
+FROM (
+  SELECT user_id, boarding_stop AS origin, coalesce(lead(boarding_stop) OVER day, first_value(boarding_stop) OVER day) AS following
+  FROM boarded WINDOW day AS (PARTITION BY user_id, start_date ORDER BY start_sec, route)
+)
+GROUP BY ALL"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.config import shared_root, write_and_reload
 from farebox.schemas import TAP_LOG_SCHEMA
+from farebox.sources.sinks import read_csv
 
 
 def tap_log_path(data_dir: str) -> str:
@@ -36,7 +37,7 @@ def read_tap_log(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Da
     ``fmt`` may be ``parquet`` (``<data_dir>/tap_log.parquet``) or ``csv``
     (a headed CSV export at ``<data_dir>/tap_log.csv``)."""
     if fmt == "csv":
-        df = spark.read.schema(TAP_LOG_SCHEMA).csv(f"{data_dir.rstrip('/')}/tap_log.csv", header=True)
+        df = read_csv(spark, f"{data_dir.rstrip('/')}/tap_log.csv", TAP_LOG_SCHEMA)
     else:
         df = spark.read.schema(TAP_LOG_SCHEMA).parquet(tap_log_path(data_dir))
     return spread_narrow_scan(df)

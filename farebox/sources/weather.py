@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from farebox.functions.clock import parse_sunrise_hour
 from farebox.schemas import WEATHER_EXPORT_SCHEMA, WEATHER_MEASURES
+from farebox.sources.sinks import read_csv
 
 
-def read_weather_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_weather_export(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The export as ``weather_daily.parquet`` or, with ``fmt`` csv, ``weather_daily.csv`` in ``data_dir``."""
+    if fmt == "csv":
+        return read_csv(spark, f"{data_dir.rstrip('/')}/weather_daily.csv", WEATHER_EXPORT_SCHEMA)
     return spark.read.schema(WEATHER_EXPORT_SCHEMA).parquet(
         f"{data_dir.rstrip('/')}/weather_daily.parquet"
     )

@@ -31,6 +31,9 @@ CASES = [
     ("route_usage_tiers", R.route_usage_tiers, S.ROUTE_USAGE_TIERS_SQL),
     ("attach_route_tier", R.attach_route_tier, S.ATTACH_ROUTE_TIER_SQL),
     ("fact_dedupe", R.fact_dedupe, S.FACT_ROWS_SQL),
+    ("trip_facts_csv", R.trip_facts_csv, S.FACT_ROWS_SQL),
+    ("tap_loss_by_route", R.tap_loss_by_route, S.TAP_LOSS_BY_ROUTE_SQL),
+    ("origin_destination_flows", R.origin_destination_flows, S.ORIGIN_DESTINATION_FLOWS_SQL),
 ]
 
 
