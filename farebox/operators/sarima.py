@@ -11,8 +11,7 @@ columns X:
     phi(L) Phi(L^s) v_t = theta(L) Theta(L^s) e_t
 
 Parameters are estimated by conditional sum of squares (pre-sample errors
-zero, Box and Jenkins) with Levenberg-Marquardt steps on a numerical
-Jacobian. Stationarity and invertibility are not enforced.
+zero, Box and Jenkins) with Levenberg-Marquardt steps. Stationarity and invertibility are not enforced.
 """
 
 from __future__ import annotations
@@ -93,29 +92,51 @@ class Model:
         sma = theta[i : i + o.sq]
         return c, b, _lag_poly(ar, sar, o.s, -1.0), _lag_poly(ma, sma, o.s, 1.0)
 
+    def _recursion(self, theta, y: np.ndarray, x: np.ndarray):
+        """What the residuals are made of: v_t, and the series of 1 / m(L), up to the length of ``y``."""
+        c, b, a, m = self.unpack(theta)
+        v = _apply(self.dpoly, y) - c - (_apply(self.dpoly, x) @ b if self.k else 0.0)
+        start = len(self.dpoly) - 1 + len(a) - 1
+        lags = [(j, float(mj)) for j, mj in enumerate(m) if j > 0 and mj != 0.0]
+        psi = [1.0] + [0.0] * (len(y) - 1)
+        for t in range(1, len(y) if lags else 0):
+            psi[t] = -sum(mj * psi[t - j] for j, mj in lags if j <= t)
+        return np.nan_to_num(v), a, start, np.array(psi)
+
     def errors(self, theta, y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, int]:
         """Residuals e_t over the whole series (0 before they are defined) and
         the first index where they are."""
-        c, b, a, m = self.unpack(theta)
-        w = _apply(self.dpoly, y)
-        z = _apply(self.dpoly, x) if self.k else None
-        v = w - c - (z @ b if self.k else 0.0)
-        start = len(self.dpoly) - 1 + len(a) - 1
-        u = _apply(a, np.nan_to_num(v))
+        v, a, start, psi = self._recursion(theta, y, x)
         e = np.zeros(len(y))
-        lags = [(j, float(mj)) for j, mj in enumerate(m) if j > 0 and mj != 0.0]
-        uu = u.tolist()
-        ee = [0.0] * len(y)
-        for t in range(start, len(y)):
-            acc = uu[t]
-            for j, mj in lags:
-                if t - j >= start:
-                    acc -= mj * ee[t - j]
-            ee[t] = acc
-        e[:] = ee
+        if start < len(y):
+            e[start:] = np.convolve(psi, _apply(a, v)[start:])[: len(y) - start]
         return e, start
 
-    def fit(self, y: np.ndarray, x: np.ndarray, max_iter: int = 40):
+    def slopes(self, theta, y: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The derivative of each residual from the first defined one on, by each parameter."""
+        o, n = self.order, len(y)
+        v, a, start, psi = self._recursion(theta, y, x)
+        e, _ = self.errors(theta, y, x)
+        first = self.k + int(o.trend)
+        ar, sar, ma, sma = np.split(theta[first:], np.cumsum([o.p, o.sp, o.q]))
+        u = [np.full(n, -a.sum())] if o.trend else []
+        u += list(-_apply(a, np.nan_to_num(_apply(self.dpoly, x))).T) if self.k else []
+
+        def lagged(series: np.ndarray, lag: int, poly: np.ndarray) -> np.ndarray:
+            return np.convolve(np.concatenate([np.zeros(lag), series]), poly)[:n]
+
+        one = np.zeros(0)
+        u += [-lagged(v, i + 1, _lag_poly(one, sar, o.s, -1.0)) for i in range(o.p)]
+        u += [-lagged(v, o.s * (i + 1), _lag_poly(ar, one, o.s, -1.0)) for i in range(o.sp)]
+        u += [-lagged(e, i + 1, _lag_poly(one, sma, o.s, 1.0)) for i in range(o.q)]
+        u += [-lagged(e, o.s * (i + 1), _lag_poly(ma, one, o.s, 1.0)) for i in range(o.sq)]
+        return np.column_stack([np.convolve(psi, own[start:])[: n - start] for own in u]) if u else np.zeros((n - start, 0))
+
+    def fit(self, y: np.ndarray, x: np.ndarray, most_steps: int = 1000):
+        """Parameters, noise variance and AIC at the least sum of squares.
+
+        Steps go on until none lowers the sum any more by a millionth. ValueError if that takes
+        more than ``most_steps``, or if the series is too short for the order."""
         theta = np.zeros(self.n_params())
         # Start the regression part from least squares on the differenced data.
         w = _apply(self.dpoly, y)
@@ -128,38 +149,35 @@ class Model:
             theta[: A.shape[1]] = np.linalg.lstsq(A, w[ok], rcond=None)[0]
 
         def resid(th):
-            e, start = self.errors(th, y, x)
+            with np.errstate(all="ignore"):
+                e, start = self.errors(th, y, x)
             return e[start:]
 
         r = resid(theta)
         if len(r) <= self.n_params() + 2:
             raise ValueError("series too short for this order")
         sse = float(r @ r)
-        lam = 1e-3
-        for _ in range(max_iter):
-            J = np.empty((len(r), len(theta)))
-            for j in range(len(theta)):
-                h = 1e-6 * max(1.0, abs(theta[j]))
-                t2 = theta.copy()
-                t2[j] += h
-                J[:, j] = (resid(t2) - r) / h
+        lam, finished = 1e-3, not len(theta)
+        for _ in range(most_steps):
+            if finished:
+                break
+            J = self.slopes(theta, y, x)
             g = J.T @ r
             H = J.T @ J
-            improved = False
-            for _ in range(8):
+            finished = True
+            while lam < 1e12:
                 step = np.linalg.solve(H + lam * (np.diag(np.diag(H)) + 1e-9 * np.eye(len(theta))), -g)
-                cand = theta + step
-                rc = resid(cand)
-                sc = float(rc @ rc)
+                rc = resid(theta + step)
+                with np.errstate(all="ignore"):
+                    sc = float(rc @ rc)
                 if np.isfinite(sc) and sc < sse:
-                    converged = (sse - sc) <= 1e-10 * max(sse, 1e-12)
-                    theta, r, sse = cand, rc, sc
-                    lam = max(lam / 3.0, 1e-9)
-                    improved = True
+                    finished = sse - sc <= 1e-6 * sse
+                    theta, r, sse = theta + step, rc, sc
+                    lam = max(lam / 10.0, 1e-9)
                     break
                 lam *= 4.0
-            if not improved or converged:
-                break
+        if not finished:
+            raise ValueError("fit did not converge")
         n = len(r)
         sigma2 = sse / n
         if not np.isfinite(sigma2) or not np.all(np.isfinite(theta)):

@@ -124,6 +124,25 @@ def _synthetic_series(n: int, seed: int):
     return y, x
 
 
+def test_sarima_slopes_match_differences():
+    rng = np.random.default_rng(2)
+    y, x = rng.normal(size=90).cumsum(), rng.normal(size=(90, 2))
+    for order in (Order(2, 1, 2, 1, 0, 1), Order(0, 0, 1), Order(1, 0, 0, 1, 1, 0, 12, False)):
+        model = Model(order, 2)
+        theta = rng.normal(size=model.n_params()) * 0.2
+        slopes, step = model.slopes(theta, y, x), 1e-6 * np.eye(len(theta))
+        _, start = model.errors(theta, y, x)
+        for k, h in enumerate(step):
+            difference = (model.errors(theta + h, y, x)[0] - model.errors(theta - h, y, x)[0])[start:] / 2e-6
+            assert np.allclose(slopes[:, k], difference, atol=1e-5 * (1 + abs(difference).max()))
+
+
+def test_a_fit_that_does_not_end_is_an_error():
+    y = np.random.default_rng(3).normal(size=120).cumsum()
+    with pytest.raises(ValueError, match="did not converge"):
+        Model(Order(2, 1, 2, 1, 0, 1), 0).fit(y, np.zeros((120, 0)), most_steps=1)
+
+
 def test_sarima_recovers_planted_coefficients():
     y, x = _synthetic_series(1500, 1)
     model = Model(Order(1, 0, 1, 0, 0, 0, 12, True), 2)
