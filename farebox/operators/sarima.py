@@ -57,6 +57,19 @@ def _lag_poly(coefs, seasonal, s: int, sign: float) -> np.ndarray:
     return np.convolve(a, b)
 
 
+def _inverse(poly: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` coefficients of 1 / poly(L), for a polynomial that begins with 1.
+
+    Each turn doubles the known coefficients: what they leave of the product with
+    ``poly`` beyond 1 gives the next ones."""
+    psi = np.ones(1)
+    while len(psi) < n and len(poly) > 1:
+        known = len(psi)
+        rest = np.convolve(psi, poly)[known : 2 * known]
+        psi = np.concatenate([psi, -np.convolve(psi, rest)[:known]])
+    return psi[:n]
+
+
 def _apply(poly: np.ndarray, x: np.ndarray) -> np.ndarray:
     """sum_i poly[i] x[t - i] for every t (NaN where the lags run out)."""
     out = np.full(x.shape, np.nan)
@@ -97,26 +110,26 @@ class Model:
         c, b, a, m = self.unpack(theta)
         v = _apply(self.dpoly, y) - c - (_apply(self.dpoly, x) @ b if self.k else 0.0)
         start = len(self.dpoly) - 1 + len(a) - 1
-        lags = [(j, float(mj)) for j, mj in enumerate(m) if j > 0 and mj != 0.0]
-        psi = [1.0] + [0.0] * (len(y) - 1)
-        for t in range(1, len(y) if lags else 0):
-            psi[t] = -sum(mj * psi[t - j] for j, mj in lags if j <= t)
-        return np.nan_to_num(v), a, start, np.array(psi)
+        return np.nan_to_num(v), a, start, _inverse(m, len(y))
 
     def errors(self, theta, y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, int]:
         """Residuals e_t over the whole series (0 before they are defined) and
         the first index where they are."""
         v, a, start, psi = self._recursion(theta, y, x)
-        e = np.zeros(len(y))
-        if start < len(y):
-            e[start:] = np.convolve(psi, _apply(a, v)[start:])[: len(y) - start]
-        return e, start
+        return self._filtered(v, a, start, psi), start
+
+    @staticmethod
+    def _filtered(v: np.ndarray, a: np.ndarray, start: int, psi: np.ndarray) -> np.ndarray:
+        e = np.zeros(len(v))
+        if start < len(v):
+            e[start:] = np.convolve(psi, _apply(a, v)[start:])[: len(v) - start]
+        return e
 
     def slopes(self, theta, y: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The derivative of each residual from the first defined one on, by each parameter."""
         o, n = self.order, len(y)
         v, a, start, psi = self._recursion(theta, y, x)
-        e, _ = self.errors(theta, y, x)
+        e = self._filtered(v, a, start, psi)
         first = self.k + int(o.trend)
         ar, sar, ma, sma = np.split(theta[first:], np.cumsum([o.p, o.sp, o.q]))
         u = [np.full(n, -a.sum())] if o.trend else []
