@@ -11,7 +11,7 @@ shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.config import broadcast_if_small
@@ -42,6 +42,22 @@ def departure_minute_lookup(departures: DataFrame) -> DataFrame:
     )
 
 
+def next_departure(events: DataFrame, departures: DataFrame, probe: Column) -> DataFrame:
+    """``events`` with ``stop`` and ``stop_sec`` of their route's first departure at or after ``probe``.
+
+    ``probe`` may be any second of the day, fractions included. A departure serves the time
+    since the one before it. It is filed under every minute of that time, so the join needs
+    equal minutes and then picks the one departure whose time holds the probe; events are
+    neither copied nor sorted. Events after their route's last departure are left out."""
+    by_time = Window.partitionBy("route").orderBy("stop_sec")
+    spans = departures.select("route", "stop", "stop_sec", F.coalesce(F.lag("stop_sec").over(by_time), F.lit(-1)).alias("_after"))
+    first_minute = F.floor(F.greatest("_after", F.lit(0)) / 60)
+    filed = spans.withColumn("_minute", F.explode(F.sequence(first_minute, F.floor(F.col("stop_sec") / 60))))
+    probed = events.withColumn("_probe", probe).withColumn("_minute", F.floor(F.col("_probe") / 60))
+    met = probed.join(broadcast_if_small(filed), ["route", "_minute"])
+    return met.where("_probe > _after and _probe <= stop_sec").select(*(F.col(f"`{c}`") for c in events.columns), "stop", "stop_sec")
+
+
 def assign_boarding_stops(taps: DataFrame, departures: DataFrame, lead_min: int = BOARDING_LEAD_MIN) -> DataFrame:
     """Cleaned taps plus ``boarding_stop``; taps without a later departure on
     their route (or on routes with no timetable) are dropped. Route text must
@@ -104,3 +120,27 @@ def origin_destination_flows(boarded: DataFrame) -> DataFrame:
     trips = boarded.select("user_id", F.col("boarding_stop").alias("origin"), following.alias("following"))
     trips = trips.withColumn("destination", F.when(F.col("following") != F.col("origin"), F.col("following")))
     return trips.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("trips"), F.countDistinct("user_id").alias("riders"))
+
+
+def trip_boardings(boarded: DataFrame, repaired: DataFrame, departures: DataFrame) -> DataFrame:
+    """Boardings of every scheduled trip, in all and on an average service day of its route.
+
+    A tap counts for the trip that owns its departure time: of the trips that show this time,
+    the one showing it at the right-most stop, then the earliest. Taps are counted by second
+    of the day first, so a busy route meets its timetable as a bounded number of rows."""
+    timed = repaired.where(F.col("stop_sec").isNotNull())
+    trips = timed.groupBy("route", "trip_pos").agg(F.min("stop_sec").alias("first_sec"))
+    owners = timed.groupBy("route", "stop_sec").agg(F.max_by("trip_pos", F.struct("stop_pos", -F.col("trip_pos"))).alias("trip_pos"))
+    seconds = boarded.groupBy("route", "start_sec").agg(F.count(F.lit(1)).alias("taps"))
+    ridden = next_departure(seconds, departures, 60 * boarding_probe_minute(F.col("start_sec"), BOARDING_LEAD_MIN))
+    per_trip = ridden.join(owners, ["route", "stop_sec"]).groupBy("route", "trip_pos").agg(F.sum("taps").alias("taps"))
+    days = boarded.groupBy("route").agg(F.countDistinct("start_date").alias("days"))
+    boardings, n_days = F.coalesce("taps", F.lit(0)), F.coalesce("days", F.lit(0))
+    return trips.join(per_trip, ["route", "trip_pos"], "left").join(days, "route", "left").select(
+        "route",
+        "trip_pos",
+        "first_sec",
+        boardings.alias("boardings"),
+        n_days.alias("days"),
+        F.try_divide(boardings.cast("double"), n_days.cast("double")).alias("mean_boardings"),
+    )

@@ -133,6 +133,24 @@ def select_cluster_count(spark: SparkSession, data_dir: str, ks: Sequence[int] =
     )
 
 
+def rider_segment_drift(spark: SparkSession, data_dir: str, cut: str = "2021-09-01") -> DataFrame:
+    """Each rider's segment before the date ``cut`` and from then on.
+
+    Segments are fitted on the riders before. Their centres are stored, and the later
+    profiles are scored against the stored centres, without a new fit."""
+    st = stages(spark, data_dir)
+    later = F.col("date") >= F.lit(cut).cast("date")
+    before, after = (profiles.rider_profile(st.facts.where(part), _routes(st)) for part in (~later, later))
+    before = st.cache_small(before)
+    fit = segments.fit_kmeans(before)
+    centers = segments.stored_centers(fit, spark)
+    known = segments.assign_segments(before, fit) if fit.centers else segments.score_riders(before, centers)
+    scored = segments.score_riders(after, centers)
+    return known.withColumnRenamed("cluster", "cluster_before").join(
+        scored.withColumnRenamed("cluster", "cluster_after"), "user_id", "full"
+    )
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders, taps and share of all taps per segment."""
     from farebox.functions.numeric import pct_half_even
