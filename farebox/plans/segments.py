@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.config import broadcast_if_small, write_and_reload
+from farebox.config import BROADCAST_ROW_LIMIT, broadcast_if_small, write_and_reload
 from farebox.operators import profiles, reports, segments
 from farebox.operators.reports import DEFAULT_MONTHS
 from farebox.plans.stages import Stages, stages
@@ -172,12 +172,19 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def taps_of(taps: DataFrame, riders: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The taps of the given riders, each once.
+
+    With more riders than ``broadcast_limit`` both sides are shuffled by rider; adaptive
+    execution then splits the partition of an account that holds very many taps."""
+    return taps.join(broadcast_if_small(riders.select("user_id"), broadcast_limit), "user_id", "left_semi")
+
+
 def _cohort(st: Stages, facts: DataFrame, clusters: Sequence[int] | None) -> DataFrame:
     assignments = _assignments(st)
     if clusters is not None:
         assignments = assignments.filter(F.col("cluster").isin(list(clusters)))
-    # One row per rider, so the semi join never repeats a fact row.
-    return facts.join(broadcast_if_small(assignments.select("user_id")), "user_id", "left_semi")
+    return taps_of(facts, assignments)
 
 
 def cohort_taps(spark: SparkSession, data_dir: str, clusters: Sequence[int] | None = None) -> DataFrame:

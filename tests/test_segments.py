@@ -54,6 +54,7 @@ def test_silhouette_matches_brute_force_with_repeats_and_singletons(spark):
     q = pts.select("_pid", "features", "_labels", F.col("_w").alias("_qw"))
     blocked = segments.silhouette_scores(q, pts.select("features", "_labels", "_w"), 1, block_rows=7)
     assert abs(blocked.first()["silhouette"] - got) < 1e-9
+    assert abs(segments.exact_silhouette(df, 1, block_rows=7).first()["silhouette"] - got) < 1e-9
 
 
 def test_kmeans_partition_is_converged(spark):
@@ -98,6 +99,59 @@ def test_segmentation_jobs_on_tables(spark, sf_small):
     assert [tuple(r) for r in hourly_all] == [tuple(r) for r in reports.hourly_bus_load(spark, sf_small).collect()]
 
 
+def test_profiles_count_taps_by_route_and_daypart(spark, odd_dir):
+    facts = G.stages(spark, odd_dir).facts.select("user_id", "route", "start_sec").toPandas()
+    routes = sorted(set(facts["route"]))
+    parts = {"mornings": range(7, 12), "midday": range(12, 18), "evenings": range(18, 24)}
+    hours = facts["start_sec"] // 3600
+    expected = {}
+    for user, taps in facts.groupby("user_id"):
+        own = hours[taps.index]
+        expected[user] = [(taps["route"] == r).sum() for r in routes] + [own.isin(part).sum() for part in parts.values()]
+    assert {r["user_id"]: r["features"] for r in G.rider_profile(spark, odd_dir).collect()} == expected
+    dayparts = G.rider_daypart_counts(spark, odd_dir).collect()
+    assert {r["user_id"]: [r[part] for part in parts] for r in dayparts} == {u: v[-3:] for u, v in expected.items()}
+
+
+def test_cluster_count_with_the_best_silhouette_wins(spark, sf_small):
+    profile = {r["user_id"]: r["features"] for r in G.rider_profile(spark, sf_small).collect()}
+    users = sorted(profile)
+    x = np.array([profile[u] for u in users])
+    found = {r["k"]: r for r in G.select_cluster_count(spark, sf_small, ks=(2, 3, 5)).collect()}
+    assert sorted(found) == [2, 3, 5]
+    for k, row in found.items():
+        fit = segments.fit_kmeans(G.rider_profile(spark, sf_small), k)
+        cluster = {r["user_id"]: r["cluster"] for r in segments.assign_segments(G.rider_profile(spark, sf_small), fit).collect()}
+        lab = np.array([cluster[u] for u in users])
+        inertia = sum(((x[lab == c] - x[lab == c].mean(axis=0)) ** 2).sum() for c in set(lab))
+        assert abs(row["silhouette"] - _brute_silhouette(x, lab)) < 1e-9
+        assert abs(row["inertia"] - inertia) <= 1e-6 * max(1, inertia)
+    assert [k for k, r in found.items() if r["is_best"]] == [max(found, key=lambda k: (found[k]["silhouette"], -k))]
+
+
+def test_taps_of_a_busy_account_are_spread_over_tasks(spark):
+    """A made-up table in which one account holds most taps, joined with too many riders to broadcast."""
+    taps = spark.range(400_000).select(F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("tap"))
+    riders = spark.range(0, 400_000, 2).select(F.col("id").alias("user_id")).union(spark.range(7, 8))
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1MB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2MB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        found = G.taps_of(taps.repartition(8), riders, broadcast_limit=0)
+        assert len(found.collect()) == 400_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def teardown_module(module):
     reset_stages()
 
