@@ -8,7 +8,8 @@ table the pipeline is meant to write, and later stages read it instead of
 recomputing the upstream plan (a lost executor re-reads the table too).
 Without a checkpoint folder the stages are persisted instead.
 
-Call ``reset_stages()`` to rebuild from the raw tables.
+When a raw table's files change, the stages are built anew; ``reset_stages()``
+forces that.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.config import shared_root, write_and_reload
@@ -29,10 +30,20 @@ from farebox.sources.weather import load_weather
 _REGISTRY: dict[tuple[str, str], "Stages"] = {}
 
 
+def _version(spark: SparkSession, data_dir: str) -> Row:
+    """Number, size and latest change of the raw tables' files, whose contents aren't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = files.load(f"{data_dir.rstrip('/')}/{{tap_log,timetable_cells,weather_daily}}.parquet")
+    return listed.agg(F.count("path"), F.sum("length"), F.max("modificationTime")).first()
+
+
 def stages(spark: SparkSession, data_dir: str) -> "Stages":
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _REGISTRY:
-        _REGISTRY[key] = Stages(spark, data_dir)
+    key, version = (spark.sparkContext.applicationId, data_dir.rstrip("/")), _version(spark, data_dir)
+    known = _REGISTRY.get(key)
+    if known is None or known.version != version:
+        if known is not None:
+            known.release()
+        _REGISTRY[key] = Stages(spark, data_dir, version)
     return _REGISTRY[key]
 
 
@@ -43,8 +54,9 @@ def reset_stages() -> None:
 
 
 class Stages:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, version: Row):
         self.spark = spark
+        self.version = version
         self.data_dir = data_dir.rstrip("/")
         self._persisted: list[DataFrame] = []
 
