@@ -5,14 +5,14 @@ up to ``lateness_days`` after it happened, and re-sent copies arrive again
 later. The stream applies the batch rules of ``operators.cleaning``:
 
 * invalid rows go to a quarantine sink, once per arriving row;
-* valid, in-service, non-Sunday taps feed a stateful operator keyed by
-  rider, route and service day (``applyInPandasWithState``). Its state keeps,
-  for every second of the day that saw a tap, the tap with the largest
-  ``object_id``: lower ids at the same second are removed by the repeat rule
-  for good, and so are their re-sent copies. The state of one key is thus
-  bounded by the seconds of a service day (61,201), whatever the skew.
-* whenever a key receives taps, the key's whole kept set is emitted again
-  with the next version number. A late tap may drop a tap kept earlier, or be
+* valid, in-service, non-Sunday taps feed a stateful operator
+  (``applyInPandasWithState``). One group holds a service day's taps of one part of
+  the riders, so a micro-batch meets few groups and each is handled as a whole table.
+  Its state keeps, for every second in which a rider tapped on a route, the tap with
+  the largest ``object_id``: lower ids at the same second are removed by the repeat
+  rule for good, and so are their re-sent copies.
+* whenever a rider-route-day receives taps, its whole kept set is emitted again
+  with a higher version number. A late tap may drop a tap kept earlier, or be
   dropped itself; a re-sent copy changes nothing.
 
 The kept sets go to a Parquet file sink. The file sink and the checkpoint
@@ -23,11 +23,12 @@ table is an aggregation of that.
 Files may bring rows out of ``logged_at`` order: the watermark trails the newest
 row by ``lateness_days``. A tap that was logged more than ``lateness_days`` after
 its service day goes to the quarantine as ``too_late``. So once the watermark has
-passed that span, no tap of the day can come any more, and the key's state goes.
+passed that span, no tap of the day can come any more, and the day's state goes.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,9 +43,12 @@ from farebox.operators.cleaning import REPEAT_TAP_GAP_SEC, drop_weekdays, servic
 from farebox.schemas import CLEAN_TAP_COLUMNS, TAP_LOG_SCHEMA
 
 KEY = ["user_id", "route", "start_date"]
-STATE_SCHEMA = "secs ARRAY<INT>, oids ARRAY<BIGINT>, sessions ARRAY<BIGINT>, version INT"
+TAP_COLUMNS = ["user_id", "route", "start_sec", "object_id", "session_id"]
+STATE_SCHEMA = "taps BINARY, version INT"
 KEPT_SCHEMA = "user_id BIGINT, route STRING, start_date DATE, version INT, session_id BIGINT, start_sec INT"
 DAY_MS = 86_400_000
+# Groups that a service day's riders are dealt into. More of them make smaller groups.
+DAY_PARTS = 16
 
 
 def tap_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -70,55 +74,46 @@ def stream_rejects(stream: DataFrame, lateness_days: int) -> DataFrame:
     return rows.filter(F.col("reason").isNotNull()).select("object_id", "start_date", "start_time", "reason")
 
 
-def kept_taps(secs: np.ndarray, oids: np.ndarray, sessions: np.ndarray, gap: int = REPEAT_TAP_GAP_SEC):
-    """One rider-route-day: the seconds' surviving taps and the kept mask.
+def kept_taps(taps: pd.DataFrame, gap: int = REPEAT_TAP_GAP_SEC) -> tuple[pd.DataFrame, np.ndarray]:
+    """Of one service day, the last tap of every rider, route and second, and the kept mask.
 
-    Taps are reduced to the largest ``object_id`` per second; a tap is kept
-    when the next tap of the day is ``gap`` seconds or more later."""
-    order = np.lexsort((oids, secs))
-    secs, oids, sessions = secs[order], oids[order], sessions[order]
-    last_of_second = np.append(secs[1:] != secs[:-1], True)
-    secs, oids, sessions = secs[last_of_second], oids[last_of_second], sessions[last_of_second]
-    keep = np.append(np.diff(secs) >= gap, True)
-    return secs, oids, sessions, keep
+    A tap is kept when the rider's next tap on the route is ``gap`` seconds or more later."""
+    taps = taps.sort_values(["user_id", "route", "start_sec", "object_id"], ignore_index=True)
+    taps = taps.drop_duplicates(["user_id", "route", "start_sec"], keep="last", ignore_index=True)
+    following = taps[["user_id", "route", "start_sec"]].shift(-1)
+    same = (taps["user_id"] == following["user_id"]) & (taps["route"] == following["route"])
+    return taps, ~(same & (following["start_sec"] - taps["start_sec"] < gap)).to_numpy(bool)
 
 
 def _make_state_fn(lateness_days: int, gap: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, route, start_date = key
+        start_date = key[0]
         if state.hasTimedOut:
             state.remove()
             return
+        new = pd.concat([pdf[TAP_COLUMNS] for pdf in batches], ignore_index=True)
+        known, version = [], 0
         if state.exists:
-            secs, oids, sessions, version = state.get
-            parts_s, parts_o, parts_x = [np.asarray(secs, np.int64)], [np.asarray(oids, np.int64)], [np.asarray(sessions, np.int64)]
-        else:
-            parts_s, parts_o, parts_x, version = [], [], [], 0
-        for pdf in batches:
-            parts_s.append(pdf["start_sec"].to_numpy(np.int64))
-            parts_o.append(pdf["object_id"].to_numpy(np.int64))
-            parts_x.append(pdf["session_id"].to_numpy(np.int64))
-        secs, oids, sessions, keep = kept_taps(np.concatenate(parts_s), np.concatenate(parts_o), np.concatenate(parts_x), gap)
+            stored, version = state.get
+            known = [pd.read_feather(io.BytesIO(stored))]
+        taps, keep = kept_taps(pd.concat([*known, new], ignore_index=True), gap)
         version += 1
-        state.update((secs.tolist(), oids.tolist(), sessions.tolist(), version))
+        stored = io.BytesIO()
+        taps.to_feather(stored)
+        state.update((stored.getvalue(), version))
         day_ms = int(pd.Timestamp(start_date).value // 1_000_000)
         state.setTimeoutTimestamp(day_ms + (lateness_days + 2) * DAY_MS)
-        n = int(keep.sum())
-        yield pd.DataFrame(
-            {
-                "user_id": np.full(n, user_id, np.int64),
-                "route": [route] * n,
-                "start_date": [start_date] * n,
-                "version": np.full(n, version, np.int32),
-                "session_id": sessions[keep],
-                "start_sec": secs[keep].astype(np.int32),
-            }
-        )
+        changed = taps[keep].merge(new[["user_id", "route"]].drop_duplicates(), on=["user_id", "route"])
+        changed["start_date"] = start_date
+        changed["version"] = np.int32(version)
+        yield changed[["user_id", "route", "start_date", "version", "session_id", "start_sec"]]
 
     return update
 
 
-def kept_versions(stream: DataFrame, lateness_days: int = 60, gap: int = REPEAT_TAP_GAP_SEC) -> DataFrame:
+def kept_versions(
+    stream: DataFrame, lateness_days: int = 60, gap: int = REPEAT_TAP_GAP_SEC, day_parts: int = DAY_PARTS
+) -> DataFrame:
     """Stream of kept sets: every change of a rider-route-day, versioned."""
     ship_code_with_tasks()
     # Event time must be a zoned timestamp; the log's local time is read as UTC,
@@ -129,7 +124,8 @@ def kept_versions(stream: DataFrame, lateness_days: int = 60, gap: int = REPEAT_
         .withColumn("_event_time", F.to_utc_timestamp(F.col("logged_at").cast("timestamp"), "UTC"))
         .withWatermark("_event_time", f"{lateness_days} days")
     )
-    return taps.groupBy(*KEY).applyInPandasWithState(
+    dealt = taps.withColumn("_part", F.pmod(F.xxhash64("user_id", "route"), F.lit(day_parts)))
+    return dealt.groupBy("start_date", "_part").applyInPandasWithState(
         _make_state_fn(lateness_days, gap),
         outputStructType=KEPT_SCHEMA,
         stateStructType=STATE_SCHEMA,
