@@ -6,12 +6,11 @@ batch is applied with ``apply_batch``:
 1. its valid, in-service, non-Sunday taps are written as a new folder of the
    table's tap store, in the order of their service dates, so each file and row
    group spans few dates;
-2. the route-days the batch touched are recomputed from all stored taps of
-   those days, applying the repeat-tap rule, so a late tap can lower a day's
-   count; only folders that hold such days are read, and only their row groups;
-3. the new table is the previous snapshot without the touched route-days,
-   plus their recomputed rows (a route-day without kept taps has no row);
-   it is written as a new snapshot folder;
+2. a batch changes only the rider-route-days it has taps of. Their earlier taps are
+   looked up among the stored taps of those days, and the repeat-tap rule is applied
+   with and without the new taps, so a late tap can lower a day's count;
+3. the new table is the previous snapshot plus the difference of the two counts (a
+   route-day without kept taps has no row); it is written as a new snapshot folder;
 4. a progress row (sequence, ``logged_at`` range, tap folder and its service
    dates, snapshot folder) is appended last. That row is the commit: readers and later
    batches only see folders named by committed rows, so a batch that failed
@@ -19,7 +18,7 @@ batch is applied with ``apply_batch``:
    no-op.
 
 The route-day table is bounded by routes x service days, so rewriting it per
-batch is cheap next to the taps; only the touched days' taps are re-read.
+batch is cheap next to the taps. Few taps come late, so few earlier ones are counted again.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ from farebox.operators.cleaning import daily_route_ridership, debounce_taps, dro
 PROGRESS_SCHEMA = (
     "seq INT, lo TIMESTAMP_NTZ, hi TIMESTAMP_NTZ, taps_folder STRING, days ARRAY<DATE>, snapshot_folder STRING"
 )
+RIDER_DAY = ["user_id", "route", "start_date"]
 TABLE_SCHEMA = "route STRING, start_date DATE, taps BIGINT, riders BIGINT"
 
 
@@ -81,19 +81,25 @@ def apply_batch(spark: SparkSession, table_dir: str, batch: DataFrame, lo, hi) -
     valid.hint("rebalance", "start_date").sortWithinPartitions("start_date").write.mode("errorifexists").parquet(taps_folder)
 
     # With the schema given, a batch without a single valid tap reads as an empty table.
-    touched = spark.read.schema(valid.schema).parquet(taps_folder).select("route", "start_date").distinct().persist()
-    days = [r["start_date"] for r in touched.select("start_date").distinct().collect()]
-    folders = [r["taps_folder"] for r in done if not set(days).isdisjoint(r["days"])] + [taps_folder]
-    stored = spark.read.schema(valid.schema).parquet(*folders)
-    # Touched service days are bounded by the lateness window, so the list is short.
-    day_taps = stored.filter(F.col("start_date").isin(days)).join(broadcast_if_small(touched), ["route", "start_date"], "left_semi")
-    recomputed = daily_route_ridership(debounce_taps(day_taps))
-
-    previous = _snapshot(spark, done)
-    table = previous.join(touched, ["route", "start_date"], "left_anti").unionByName(recomputed)
+    new = spark.read.schema(valid.schema).parquet(taps_folder)
+    days = [r["start_date"] for r in new.select("start_date").distinct().collect()]
+    counts = daily_route_ridership(debounce_taps(new))
+    shared = {day for r in done for day in r["days"]}.intersection(days)
+    if shared:
+        # Days that earlier batches have too are bounded by the lateness window, so the list is short.
+        again = F.col("start_date").isin(sorted(shared))
+        riders = new.where(again).select(*RIDER_DAY).distinct()
+        folders = [r["taps_folder"] for r in done if not shared.isdisjoint(r["days"])]
+        stored = spark.read.schema(valid.schema).parquet(*folders).where(again)
+        earlier = stored.join(broadcast_if_small(riders), RIDER_DAY, "left_semi").persist()
+        replaced = daily_route_ridership(debounce_taps(earlier)).withColumns({c: -F.col(c) for c in ("taps", "riders")})
+        counts = daily_route_ridership(debounce_taps(new.unionByName(earlier))).unionByName(replaced)
+
+    table = _snapshot(spark, done).unionByName(counts).groupBy("route", "start_date").agg(*(F.sum(c).alias(c) for c in ("taps", "riders")))
     snapshot_folder = f"{table_dir}/snapshots/snap-{tag}"
     table.filter(F.col("taps") > 0).write.mode("errorifexists").parquet(snapshot_folder)
-    touched.unpersist()
+    if shared:
+        earlier.unpersist()
 
     seq = (done[-1]["seq"] + 1) if done else 1
     commit = spark.createDataFrame([(seq, lo, hi, taps_folder, days, snapshot_folder)], PROGRESS_SCHEMA)
