@@ -70,3 +70,12 @@ def test_written_tables_keep_text_partitions_and_column_order(spark):
     rows = spark.createDataFrame([("007", 1), ("12", 2)], "route string, n int")
     back = write_and_reload(rows, spark, "partition_text", ["route"])
     assert back.columns == ["route", "n"] and {r.route for r in back.collect()} == {"007", "12"}
+
+
+def test_filters_on_valid_taps_do_not_parse_again(spark):
+    from farebox.operators.cleaning import drop_weekdays, service_hours, valid_taps
+    from farebox.schemas import TAP_LOG_SCHEMA
+
+    taps = drop_weekdays(service_hours(valid_taps(spark.createDataFrame([], TAP_LOG_SCHEMA))))
+    plan = taps._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(start_time") == 1 and plan.count("RLIKE(start_date") == 1
