@@ -168,3 +168,10 @@ def test_every_cluster_is_filled_while_profiles_suffice(spark):
         assert len(fit.centers) == min(k, distinct) and np.bincount(lab).tolist() == fit.sizes
         # The centres are the means of the riders, ties between centres included.
         assert all(np.allclose(x[lab == c].mean(axis=0), center) for c, center in enumerate(fit.centers))
+
+
+def test_silhouette_blocks_stay_few(spark):
+    # Every point is sent to every block, so their number must not grow with the points.
+    assert segments._blocks(50, 7) == 8
+    assert segments._blocks(400_000, segments.SILHOUETTE_BLOCK_ROWS) == 16
+    assert segments._blocks(1_500_000, segments.SILHOUETTE_BLOCK_ROWS) <= 24
