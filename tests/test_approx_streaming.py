@@ -125,6 +125,19 @@ def test_stream_keeps_unordered_taps_and_quarantines_too_late_ones(spark):
     assert [(r["object_id"], r["reason"]) for r in clean.quarantine(spark, out).collect()] == [(3, "too_late")]
 
 
+def test_stream_state_has_few_groups_for_a_day(spark):
+    base = work_dir(spark, "stream-groups-test")
+    # Made up: one tap each of 200 riders on one day.
+    rows = [_tap(i, i, "R1", "2021-03-02", "08:00:00", dt.datetime(2021, 3, 2, 8, 1)) for i in range(200)]
+    _write(spark, rows, f"{base}/landing")
+    queries = clean.start_cleaning(spark, clean.tap_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/ck")
+    for q in queries:
+        q.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in queries[1].recentProgress if p["stateOperators"]]
+    assert 0 < max(states) <= clean.DAY_PARTS
+    assert clean.maintained_clean_taps(spark, f"{base}/out").count() == 200
+
+
 def test_incremental_batch_without_valid_taps(spark):
     table = work_dir(spark, "incremental-empty-test")
     sunday = [_tap(1, 7, "R1", "2021-03-07", "08:00:00", dt.datetime(2021, 3, 7, 8, 1))]
