@@ -175,3 +175,10 @@ def test_silhouette_blocks_stay_few(spark):
     assert segments._blocks(50, 7) == 8
     assert segments._blocks(400_000, segments.SILHOUETTE_BLOCK_ROWS) == 16
     assert segments._blocks(1_500_000, segments.SILHOUETTE_BLOCK_ROWS) <= 24
+
+
+def test_silhouette_tasks_are_not_merged_by_size(spark):
+    # Block pairs are small in bytes but long to compute, so few of them may share a task.
+    rows = _labelled(spark, np.arange(60.0).reshape(-1, 1), np.arange(60) % 3)
+    scores = segments.exact_silhouette(rows, 1, block_rows=7)
+    assert "REPARTITION_BY_NUM" in scores._jdf.queryExecution().executedPlan().toString()
