@@ -45,6 +45,7 @@ from farebox.schemas import CLEAN_TAP_COLUMNS, TAP_LOG_SCHEMA
 KEY = ["user_id", "route", "start_date"]
 TAP_COLUMNS = ["user_id", "route", "start_sec", "object_id", "session_id"]
 STATE_SCHEMA = "taps BINARY, version INT"
+KEPT_COLUMNS = ["user_id", "route", "start_date", "version", "session_id", "start_sec"]
 KEPT_SCHEMA = "user_id BIGINT, route STRING, start_date DATE, version INT, session_id BIGINT, start_sec INT"
 DAY_MS = 86_400_000
 # Groups that a service day's riders are dealt into. More of them make smaller groups.
@@ -74,15 +75,22 @@ def stream_rejects(stream: DataFrame, lateness_days: int) -> DataFrame:
     return rows.filter(F.col("reason").isNotNull()).select("object_id", "start_date", "start_time", "reason")
 
 
-def kept_taps(taps: pd.DataFrame, gap: int = REPEAT_TAP_GAP_SEC) -> tuple[pd.DataFrame, np.ndarray]:
-    """Of one service day, the last tap of every rider, route and second, and the kept mask.
+def kept_taps(taps: pd.DataFrame, arrived: np.ndarray, gap: int = REPEAT_TAP_GAP_SEC) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Of one service day, the last tap of every rider, route and second, and the taps kept of
+    those riders and routes that have a tap marked in ``arrived``.
 
     A tap is kept when the rider's next tap on the route is ``gap`` seconds or more later."""
-    taps = taps.sort_values(["user_id", "route", "start_sec", "object_id"], ignore_index=True)
-    taps = taps.drop_duplicates(["user_id", "route", "start_sec"], keep="last", ignore_index=True)
-    following = taps[["user_id", "route", "start_sec"]].shift(-1)
-    same = (taps["user_id"] == following["user_id"]) & (taps["route"] == following["route"])
-    return taps, ~(same & (following["start_sec"] - taps["start_sec"] < gap)).to_numpy(bool)
+    route = pd.factorize(taps["route"])[0]
+    order = np.lexsort((taps["object_id"], taps["start_sec"], route, taps["user_id"]))
+    taps, route, arrived = taps.take(order), route[order], arrived[order]
+    user, second = taps["user_id"].to_numpy(), taps["start_sec"].to_numpy()
+    same = (user[1:] == user[:-1]) & (route[1:] == route[:-1])
+    wait = second[1:] - second[:-1]
+    last = np.append(~(same & (wait == 0)), True)
+    kept = np.append(~(same & (wait < gap)), True)
+    ridden = np.cumsum(np.append(0, ~same))
+    changed = np.bincount(ridden, arrived)[ridden] > 0
+    return taps[last], taps[kept & changed]
 
 
 def _make_state_fn(lateness_days: int, gap: int):
@@ -91,22 +99,20 @@ def _make_state_fn(lateness_days: int, gap: int):
         if state.hasTimedOut:
             state.remove()
             return
-        new = pd.concat([pdf[TAP_COLUMNS] for pdf in batches], ignore_index=True)
-        known, version = [], 0
+        parts, known, version = [pdf[TAP_COLUMNS] for pdf in batches], 0, 0
         if state.exists:
             stored, version = state.get
-            known = [pd.read_feather(io.BytesIO(stored))]
-        taps, keep = kept_taps(pd.concat([*known, new], ignore_index=True), gap)
+            parts.insert(0, pd.read_feather(io.BytesIO(stored)))
+            known = len(parts[0])
+        taps = pd.concat(parts, ignore_index=True)
+        taps, changed = kept_taps(taps, np.arange(len(taps)) >= known, gap)
         version += 1
         stored = io.BytesIO()
-        taps.to_feather(stored)
+        taps.reset_index(drop=True).to_feather(stored)
         state.update((stored.getvalue(), version))
         day_ms = int(pd.Timestamp(start_date).value // 1_000_000)
         state.setTimeoutTimestamp(day_ms + (lateness_days + 2) * DAY_MS)
-        changed = taps[keep].merge(new[["user_id", "route"]].drop_duplicates(), on=["user_id", "route"])
-        changed["start_date"] = start_date
-        changed["version"] = np.int32(version)
-        yield changed[["user_id", "route", "start_date", "version", "session_id", "start_sec"]]
+        yield changed.assign(start_date=start_date, version=np.int32(version))[KEPT_COLUMNS]
 
     return update
 
@@ -146,7 +152,10 @@ def start_cleaning(
 
     Both write Parquet file sinks under ``out_dir`` with checkpoints under
     ``checkpoint_dir``; restarting with the same folders resumes from the
-    last committed micro-batch."""
+    last committed micro-batch.
+
+    The state gets no more partitions than there are cores, since every micro-batch
+    opens and commits each of them. A checkpoint keeps the number it was started with."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     versions = kept_versions(stream, lateness_days)
     rejects = (
@@ -158,7 +167,9 @@ def start_cleaning(
         .trigger(**trigger)
         .start()
     )
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     try:
+        spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), spark.sparkContext.defaultParallelism))
         kept = (
             versions.writeStream.format("parquet")
             .option("path", f"{out_dir}/kept")
@@ -170,6 +181,8 @@ def start_cleaning(
     except Exception:
         rejects.stop()
         raise
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     return [rejects, kept]
 
 

@@ -138,6 +138,21 @@ def test_stream_state_has_few_groups_for_a_day(spark):
     assert clean.maintained_clean_taps(spark, f"{base}/out").count() == 200
 
 
+def test_stream_state_has_no_more_partitions_than_cores(spark):
+    base, before = work_dir(spark, "stream-partitions-test"), spark.conf.get("spark.sql.shuffle.partitions")
+    _write(spark, EARLY, f"{base}/landing")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        queries = clean.start_cleaning(spark, clean.tap_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for q in queries:
+        q.awaitTermination()
+    found = {p["stateOperators"][0]["numShufflePartitions"] for p in queries[1].recentProgress if p["stateOperators"]}
+    assert found == {spark.sparkContext.defaultParallelism}
+
+
 def test_incremental_batch_without_valid_taps(spark):
     table = work_dir(spark, "incremental-empty-test")
     sunday = [_tap(1, 7, "R1", "2021-03-07", "08:00:00", dt.datetime(2021, 3, 7, 8, 1))]
